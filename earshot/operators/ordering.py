@@ -83,16 +83,14 @@ def rank_within_groups(
     bucketed = df.withColumn(
         "_bucket", F.least(F.floor(F.col(draw) * F.lit(b)).cast("int"), F.lit(b - 1))
     )
-    sizes = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
+    sizes = bucketed.groupBy(*renamed, F.col("_bucket").alias("_gb")).agg(F.count(F.lit(1)).alias("_n"))
+    gcols = [f"_g{i}" for i in range(len(groups))]
+    before = Window.partitionBy(*gcols).orderBy("_gb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inside = Window.partitionBy(*groups, "_bucket").orderBy(F.col(draw), *[F.col(k) for k in tie_keys])
-    keys = groups + ["_bucket"]
-    joined = bucketed.join(offsets, on=[bucketed[k].eqNullSafe(offsets[k]) for k in keys])
-    for k in keys:
-        joined = joined.drop(offsets[k])
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)] + [F.col("_bucket") == F.col("_gb")]
+    joined = bucketed.join(offsets, on=cond).drop(*gcols, "_gb")
     return joined.withColumn(name, F.col("_offset") + F.row_number().over(inside)).drop(
         "_bucket", "_offset"
     )
