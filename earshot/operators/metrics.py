@@ -193,9 +193,13 @@ def ranking_hits(
     k: int = 10,
     user: str = "user_id",
     item: str = "song_id",
+    ap_at_k: bool = False,
 ) -> DataFrame:
     """Per user: relevant count, hits in the top k, precision@k, NDCG@k and average precision.
 
+    Average precision divides by all relevant items; with ``ap_at_k`` it only
+    counts hits within the top k and divides by ``min(n, k)``.
+
     ``recommended`` has ``(user, rank, item)`` with ranks from 1; ``relevant``
     has ``(user, item)``.  Hits come from an equi-join on (user, item), so no
     list is materialised per user, and the ordinal of each hit is a window over
@@ -208,7 +212,7 @@ def ranking_hits(
     per_user = hits.withColumn("_j", ordinal).groupBy(user).agg(
         F.count_if(F.col("p") <= k).alias("hits"),
         F.sum(F.when(F.col("p") <= k, 1.0 / F.log2(F.col("p") + 1.0)).otherwise(0.0)).alias("_dcg"),
-        F.sum(F.col("_j") / F.col("p")).alias("_ap"),
+        F.sum(F.when(F.col("p") <= k, F.col("_j") / F.col("p")) if ap_at_k else F.col("_j") / F.col("p")).alias("_ap"),
     )
     j = users.select(user).distinct().join(rel_n, user, "left").join(per_user, user, "left")
     n = F.coalesce(F.col("relevant_count"), F.lit(0))
@@ -218,7 +222,9 @@ def ranking_hits(
         F.coalesce(F.col("hits"), F.lit(0)).cast("int").alias("hits"),
         (F.coalesce(F.col("hits"), F.lit(0)) / F.lit(float(k))).alias("precision_at_k"),
         F.coalesce(ratio(F.coalesce(F.col("_dcg"), F.lit(0.0)), ideal_dcg(n, k)), F.lit(0.0)).alias("ndcg_at_k"),
-        F.coalesce(ratio(F.coalesce(F.col("_ap"), F.lit(0.0)), n), F.lit(0.0)).alias("average_precision"),
+        F.coalesce(
+            ratio(F.coalesce(F.col("_ap"), F.lit(0.0)), F.least(n, F.lit(k)) if ap_at_k else n), F.lit(0.0)
+        ).alias("average_precision"),
     )
 
 

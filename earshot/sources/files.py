@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,28 @@ def line_counts_per_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    """The first ``n`` lines of every file under ``path``.
+
+    Only each file's first split (block start 0) is ranked, by position in the
+    scan, so a large file never gathers on one task; the result is bounded by
+    files times ``n``.  A first split shorter than ``n`` lines yields fewer.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    w = Window.partitionBy("file_path").orderBy("_pos")
+    return (
+        lines.where(F.col("_block") == 0)
+        .withColumn("line_no", F.row_number().over(w))
+        .where(F.col("line_no") <= n)
+        .select("file_path", F.col("line_no").cast("int"), "line")
+    )
+
+
 def field_domain(spark: SparkSession, path: str, field: int = 2, sep: str = ",") -> DataFrame:
     """Sorted distinct values of one delimited field (1-based) across files."""
     return (

@@ -17,6 +17,25 @@ TYPE_TOKENS = {"real": "double", "numeric": "double", "string": "string"}
 _SPARK_TYPES = {"double": T.DoubleType(), "string": T.StringType()}
 
 
+def read_sidecar_files(spark: SparkSession, path: str) -> DataFrame:
+    """Reads description files into ``(dataset, line_no, line)``, one row per line.
+
+    Each file is read whole, so line order is kept; the dataset is the file
+    name without its extension.  A final empty line (trailing newline) is dropped.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("dataset"),
+        F.col("value"),
+    )
+    lines = files.select("dataset", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_i", "line"))
+    last = F.max("_i").over(Window.partitionBy("dataset"))
+    return (
+        lines.withColumn("_last", last)
+        .where(~((F.col("_i") == F.col("_last")) & (F.col("line") == "")))
+        .select("dataset", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    )
+
+
 def _trim(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
