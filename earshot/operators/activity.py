@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,27 +147,27 @@ def histogram(df: DataFrame, col: str, bins: int = 300) -> DataFrame:
 
     Bins run from the minimum to the maximum and are half-open except the last,
     which holds the maximum.  When all values are equal they fall in bin 1.
-    Only min and max reach the driver; counting runs as one aggregate, and the
-    bin grid is a generated range of ``bins`` rows.
+    The values are persisted while two aggregates run (min and max, then the
+    per-bin counts); only those and the ``bins`` counts reach the driver.
     """
     spark = df.sparkSession
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
-    lo, hi = values.agg(F.min("x"), F.max("x")).first()
-    if lo is None:
-        return spark.createDataFrame([], "bin int, lower double, upper double, item_count bigint")
-    width = (hi - lo) / bins
-    if width > 0:
-        b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    else:
-        b = F.lit(1)
-    counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("item_count"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return (
-        grid.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-            (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
-            F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count"),
-        )
+    schema = "bin int, lower double, upper double, item_count bigint"
+    values = (
+        df.where(F.col(col).isNotNull())
+        .select(F.col(col).cast("double").alias("x"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        lo, hi = values.agg(F.min("x"), F.max("x")).first()
+        if lo is None:
+            return spark.createDataFrame([], schema)
+        width = (hi - lo) / bins
+        if width > 0:
+            b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+        else:
+            b = F.lit(1)
+        counts = dict(values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect())
+    finally:
+        values.unpersist()
+    rows = [(i, lo + (i - 1) * width, lo + i * width, int(counts.get(i, 0))) for i in range(1, bins + 1)]
+    return spark.createDataFrame(rows, schema)

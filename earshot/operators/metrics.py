@@ -7,6 +7,7 @@ ones); nothing is collected row by row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,24 +45,29 @@ def auroc(pred: DataFrame, label: str = "label", score: str = "score") -> DataFr
 
     Rows are reduced to (score, positives, negatives); cumulative negatives
     below each score come from ``running_totals``, which spreads the ordered
-    scores over many tasks.  Null when either class is empty.
+    scores over many tasks.  The score groups are persisted while the few
+    small jobs run, and the one-row result is returned.  Null when either
+    class is empty.
     """
-    by_score = pred.groupBy(F.col(score).alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
-    )
-    cum = running_totals(by_score, "_s", ["_neg"])
-    below = F.col("_neg_cum") - F.col("_neg")
-    parts = cum.agg(
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("negatives"),
-        F.sum(F.col("_pos") * (below + F.col("_neg") / 2.0)).alias("_area"),
-    )
-    pos = F.coalesce(F.col("positives"), F.lit(0)).cast("bigint")
-    neg = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
-    return parts.select(
-        pos.alias("positives"),
-        neg.alias("negatives"),
-        ratio(F.col("_area"), pos.cast("double") * neg.cast("double")).alias("auroc"),
+    by_score = (
+        pred.groupBy(F.col(score).alias("_s"))
+        .agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        cum = running_totals(by_score, "_s", ["_neg"])
+        below = F.col("_neg_cum") - F.col("_neg")
+        r = cum.agg(
+            F.sum("_pos").alias("positives"),
+            F.sum("_neg").alias("negatives"),
+            F.sum(F.col("_pos") * (below + F.col("_neg") / 2.0)).alias("_area"),
+        ).first()
+    finally:
+        by_score.unpersist()
+    pos, neg = int(r["positives"] or 0), int(r["negatives"] or 0)
+    value = r["_area"] / (float(pos) * float(neg)) if pos and neg else None
+    return pred.sparkSession.createDataFrame(
+        [(pos, neg, value)], "positives bigint, negatives bigint, auroc double"
     )
 
 

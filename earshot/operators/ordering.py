@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,18 +149,28 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
     x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).  Values are first
     reduced to (value, count) pairs, ranked with :func:`running_totals`, and
     only the one or two rows at ranks floor h and ceil h reach the driver.
+    The value counts are persisted while their several small jobs run, so
+    the input is scanned once.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    n = counts.agg(F.sum("_c")).first()[0]
-    if not n:
-        return None
-    h = (n - 1) * p + 1
-    lo_k, hi_k = math.floor(h), math.ceil(h)
-    ranked = running_totals(counts, col, "_c")
-    start = F.col("_c_cum") - F.col("_c")
-    picks = ranked.where(
-        ((start < lo_k) & (F.col("_c_cum") >= lo_k)) | ((start < hi_k) & (F.col("_c_cum") >= hi_k))
-    ).select(col, "_c_cum", start.alias("_start")).collect()
+    counts = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        n = counts.agg(F.sum("_c")).first()[0]
+        if not n:
+            return None
+        h = (n - 1) * p + 1
+        lo_k, hi_k = math.floor(h), math.ceil(h)
+        ranked = running_totals(counts, col, "_c")
+        start = F.col("_c_cum") - F.col("_c")
+        picks = ranked.where(
+            ((start < lo_k) & (F.col("_c_cum") >= lo_k)) | ((start < hi_k) & (F.col("_c_cum") >= hi_k))
+        ).select(col, "_c_cum", start.alias("_start")).collect()
+    finally:
+        counts.unpersist()
     lo_v = next(float(r[col]) for r in picks if r["_start"] < lo_k <= r["_c_cum"])
     hi_v = next(float(r[col]) for r in picks if r["_start"] < hi_k <= r["_c_cum"])
     return lo_v + (h - lo_k) * (hi_v - lo_v)
