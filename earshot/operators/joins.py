@@ -43,3 +43,17 @@ def flag_keys(df: DataFrame, keys: DataFrame, on, flag: str) -> DataFrame:
     marked = key_set.withColumn(flag, F.lit(True))
     right = F.broadcast(marked) if small else marked
     return df.join(right, on=on, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Joins ``df`` to a derived table that is usually small (a dictionary, a key map).
+
+    The small side is persisted and counted; within ``max_rows`` it is
+    broadcast, so ``df`` is not shuffled and its hot keys cost nothing extra.
+    Otherwise the join shuffles both sides and adaptive execution splits
+    skewed partitions.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return df.join(F.broadcast(small) if fits else small, on=on, how=how)

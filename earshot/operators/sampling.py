@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import keyed_draw, row_fingerprint
-from earshot.operators.joins import filter_by_keys
+from earshot.operators.joins import filter_by_keys, join_small
 from earshot.operators.ordering import rank_within_groups
 
 TRAIN, TEST = "train", "test"
@@ -104,7 +104,7 @@ def user_covering_split(
     )
     test_only = per_user.where(F.col("_train_rows") == 0).select(user, "_n")
     kept = filter_by_keys(split, test_only, user, keep=False)
-    lonely = split.join(test_only, user)
+    lonely = join_small(filter_by_keys(split, test_only, user, keep=True), test_only, user)
     other_cols = [c for c in listens.columns if c not in (user, item)]
     ranked = rank_within_groups(
         lonely.withColumn("_draw", keyed_draw(f"{seed}:repair", user, item, *other_cols)),

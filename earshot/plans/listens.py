@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import activity, cleaning, pruning
-from earshot.operators.joins import filter_by_keys
+from earshot.operators.joins import join_small
 from earshot.plans import common
 from earshot.plans.common import CLEAN_CTES, PARSE_ACCEPTED_SQL, PARSE_MISMATCH_SQL
 from earshot.sources.metadata import typed_song_metadata as _typed_meta
@@ -349,7 +349,7 @@ def top_artists_by_plays(spark: SparkSession, root: str, n: int = 10) -> DataFra
         F.min("artist_name").alias("artist_name")
     )
     pairs = clean.groupBy("song_id", "user_id").agg(F.sum("plays").alias("_plays"))
-    per_artist = pairs.join(song_artists, "song_id").groupBy("artist_id").agg(
+    per_artist = join_small(pairs, song_artists, "song_id").groupBy("artist_id").agg(
         F.sum("_plays").cast("bigint").alias("play_count"),
         F.count_distinct("user_id").alias("user_count"),
         F.count_distinct("song_id").alias("songs"),
@@ -577,7 +577,3 @@ UNION ALL {_sizes_sql('activity', 'activity')}
 UNION ALL {_sizes_sql('support', 'support')}
 """
 
-
-def keep_listeners(df: DataFrame, users: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose listener is in ``users``."""
-    return filter_by_keys(df, users, "user_id", keep=True)
