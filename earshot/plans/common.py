@@ -31,7 +31,7 @@ def clean_listens(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.remove_blocked(listens(spark, root), blocked, "song_id")
 
 
-# The DuckDB reference SQL below runs over the tables registered as views under
+# The DuckDB SQL below runs over the tables registered as views under
 # their own names.  These common table expressions parse both match logs and
 # derive the blocklist and the cleaned listens; each job's SQL builds on them.
 

@@ -1,4 +1,4 @@
-"""Feature, label and description-file jobs against their DuckDB reference SQL."""
+"""Feature, label and description-file jobs against their DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Listens jobs against their DuckDB reference SQL on the sf0.01 tables."""
+"""Listens jobs against their DuckDB SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
