@@ -61,9 +61,13 @@ def test_tuning_grid_takes_effect(spark, sf001):
     _, down, _, _ = classify.binary_data(spark, sf001)
     down = clf.with_folds(down, evaluation.LABELLED_KEYS, 3, 1000)
     est = clf.estimator("logistic")
-    cv, labels = clf.cross_validate(down, est, {"regParam": [0.0, 0.5]}, clf.auroc_evaluator(), 3)
-    assert labels == ["regParam=0.0", "regParam=0.5"]
-    assert cv.avgMetrics[0] != cv.avgMetrics[1]
+    tuned = clf.cross_validate(down, est, {"regParam": [0.0, 0.5, 0.1]}, clf.auroc_evaluator(), 3, threads=2)
+    assert tuned.labels == ["regParam=0.0", "regParam=0.5", "regParam=0.1"]
+    assert len(set(tuned.metrics)) > 1
+    assert tuned.best == max(range(3), key=lambda i: (tuned.metrics[i], -i))
+    # Chunked results equal one undivided cross-validation over the same folds.
+    whole = clf.cross_validate(down, est, {"regParam": [0.0, 0.5, 0.1]}, clf.auroc_evaluator(), 3, threads=1)
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(tuned.metrics, whole.metrics))
 
 
 def test_als_versus_popularity_shape(spark, sf001):
