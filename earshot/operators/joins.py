@@ -10,16 +10,28 @@ splits skewed partitions of the big side.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.sources.storage import ensure_checkpoint_dir
+
 # Distinct keys below which a key set is broadcast (about 100 MB of short ids).
 BROADCAST_KEY_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
+
+    Used for derived tables that are both measured (to choose a join
+    strategy) and joined: they are computed once, survive executor loss, and
+    hold no cache memory across jobs.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _key_set(keys: DataFrame, on: list[str]) -> tuple[DataFrame, bool]:
-    distinct = keys.select(*on).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = materialize(keys.select(*on).distinct())
     small = distinct.limit(BROADCAST_KEY_ROWS + 1).count() <= BROADCAST_KEY_ROWS
     return distinct, small
 
@@ -48,12 +60,12 @@ def flag_keys(df: DataFrame, keys: DataFrame, on, flag: str) -> DataFrame:
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Joins ``df`` to a derived table that is usually small (a dictionary, a key map).
 
-    The small side is persisted and counted; within ``max_rows`` it is
+    The small side is materialised once and counted; within ``max_rows`` it is
     broadcast, so ``df`` is not shuffled and its hot keys cost nothing extra.
     Otherwise the join shuffles both sides and adaptive execution splits
     skewed partitions.
     """
     on = [on] if isinstance(on, str) else list(on)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small)
     fits = small.limit(max_rows + 1).count() <= max_rows
     return df.join(F.broadcast(small) if fits else small, on=on, how=how)
