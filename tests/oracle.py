@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -31,7 +31,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    # Doubles sort by a rounded form, so tiny differences between engines keep rows aligned.
+    return tuple((x is None, repr(round(x, 4)) if isinstance(x, float) else repr(x)) for x in row)
 
 
 def rows_of_spark(df) -> list[tuple]:
