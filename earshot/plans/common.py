@@ -36,6 +36,16 @@ def clean_listens(spark: SparkSession, root: str) -> DataFrame:
 # derive the blocklist and the cleaned listens; each job's SQL builds on them.
 
 
+def sql_is_nan(c: str) -> str:
+    """DuckDB test for NaN on its text form (``isnan`` misbehaves inside some aggregates)."""
+    return f"({c}::VARCHAR ILIKE '%nan')"
+
+
+def sql_not_nan(c: str) -> str:
+    """DuckDB test that a value is not NaN (true for ordinary numbers, null for null)."""
+    return f"({c}::VARCHAR NOT ILIKE '%nan')"
+
+
 def _parse_sql(table: str, prefix: str, shift: int) -> str:
     return f"""
     SELECT line_no,

@@ -17,7 +17,8 @@ from earshot.operators.activity import top_n
 from earshot.operators.ordering import dense_index
 from earshot.plans import common, features
 from earshot.plans.common import CLEAN_CTES
-from earshot.plans.features import LABEL_CTES, _ok
+from earshot.plans.common import sql_not_nan
+from earshot.plans.features import LABEL_CTES
 from earshot.plans.listens import SUPPORT_CTES, support_pruned
 from earshot.sources.storage import table_path, write_table
 from earshot.sources.tables import MOMENT_FEATURES
@@ -50,7 +51,7 @@ def _genre_predictions(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 STAND_IN_CTES = f"""{LABEL_CTES},
 scored AS (
   SELECT *, moment_sd_1 / (moment_sd_1 + moment_avg_1) AS score FROM labelled
-  WHERE moment_sd_1 IS NOT NULL AND moment_avg_1 IS NOT NULL AND {_ok('moment_sd_1')} AND {_ok('moment_avg_1')}
+  WHERE moment_sd_1 IS NOT NULL AND moment_avg_1 IS NOT NULL AND {sql_not_nan('moment_sd_1')} AND {sql_not_nan('moment_avg_1')}
     AND moment_sd_1 > 0 AND moment_avg_1 > 0
 ),
 gi AS (SELECT genre_name, (row_number() OVER (ORDER BY count(*) DESC, genre_name) - 1)::INT AS class_code

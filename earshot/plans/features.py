@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import cleaning, correlation, labels
 from earshot.plans import common
-from earshot.plans.common import CLEAN_CTES
+from earshot.plans.common import CLEAN_CTES, sql_is_nan, sql_not_nan
 from earshot.sources import files, sidecars
 from earshot.sources.storage import table_path, write_table
 from earshot.sources.tables import MOMENT_FEATURES, RHYTHM_FEATURES, read_table
@@ -18,15 +18,6 @@ FAMILY_TABLES = {"moments-v1": "moment_features", "rhythm-hist-v1": "rhythm_feat
 # ------------------------------------------------------------------- inputs
 
 
-def _nan(c: str) -> str:
-    # DuckDB's isnan() misbehaves inside some aggregates, so NaN is tested on its text form.
-    return f"({c}::VARCHAR ILIKE '%nan')"
-
-
-def _ok(c: str) -> str:
-    return f"({c}::VARCHAR NOT ILIKE '%nan')"
-
-
 def moment_features(spark: SparkSession, root: str) -> DataFrame:
     """Moment features keyed by the plain track id."""
     return labels.with_track_id(read_table(spark, root, "moment_features"))
@@ -123,9 +114,9 @@ def genre_feature_summary(spark: SparkSession, root: str) -> DataFrame:
 
 GENRE_FEATURE_SUMMARY_SQL = f"""WITH {LABEL_CTES}
 """ + "\nUNION ALL\n".join(
-    f"""SELECT genre_name, '{c}' AS feature, count(CASE WHEN {_ok(c)} THEN {c} END)::BIGINT AS n,
-       avg(CASE WHEN {_ok(c)} THEN {c} END)::DOUBLE AS mean,
-       stddev_samp(CASE WHEN {_ok(c)} THEN {c} END)::DOUBLE AS stddev
+    f"""SELECT genre_name, '{c}' AS feature, count(CASE WHEN {sql_not_nan(c)} THEN {c} END)::BIGINT AS n,
+       avg(CASE WHEN {sql_not_nan(c)} THEN {c} END)::DOUBLE AS mean,
+       stddev_samp(CASE WHEN {sql_not_nan(c)} THEN {c} END)::DOUBLE AS stddev
 FROM labelled GROUP BY genre_name"""
     for c in MOMENT_FEATURES
 )
@@ -190,20 +181,20 @@ def moment_feature_summary(spark: SparkSession, root: str) -> DataFrame:
 
 MOMENT_FEATURE_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS feature, {k + 1}::INT AS position,
-       count(CASE WHEN {_ok(c)} THEN {c} END)::BIGINT AS n,
+       count(CASE WHEN {sql_not_nan(c)} THEN {c} END)::BIGINT AS n,
        count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count,
-       count(*) FILTER (WHERE {_nan(c)})::BIGINT AS nan_count,
-       avg(CASE WHEN {_ok(c)} THEN {c} END)::DOUBLE AS mean,
-       stddev_samp(CASE WHEN {_ok(c)} THEN {c} END)::DOUBLE AS stddev,
-       min(CASE WHEN {_ok(c)} THEN {c} END)::DOUBLE AS min,
-       max(CASE WHEN {_ok(c)} THEN {c} END)::DOUBLE AS max
+       count(*) FILTER (WHERE {sql_is_nan(c)})::BIGINT AS nan_count,
+       avg(CASE WHEN {sql_not_nan(c)} THEN {c} END)::DOUBLE AS mean,
+       stddev_samp(CASE WHEN {sql_not_nan(c)} THEN {c} END)::DOUBLE AS stddev,
+       min(CASE WHEN {sql_not_nan(c)} THEN {c} END)::DOUBLE AS min,
+       max(CASE WHEN {sql_not_nan(c)} THEN {c} END)::DOUBLE AS max
 FROM moment_features"""
     for k, c in enumerate(MOMENT_FEATURES)
 )
 
 
 def _corr_sql(table: str, cols) -> str:
-    complete = " AND ".join(f"{c} IS NOT NULL AND {_ok(c)}" for c in cols)
+    complete = " AND ".join(f"{c} IS NOT NULL AND {sql_not_nan(c)}" for c in cols)
     pairs = "\nUNION ALL\n".join(
         f"""SELECT {i + 1} AS i, {j + 1} AS j, '{a}' AS feature_i, '{b}' AS feature_j,
        CASE WHEN count(*) < 2 OR stddev_samp({a}) = 0 OR stddev_samp({b}) = 0 THEN NULL
