@@ -13,23 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.storage import ensure_checkpoint_dir
+from earshot.sources.storage import materialize
 
 # Distinct keys below which a key set is broadcast (about 100 MB of short ids).
 BROADCAST_KEY_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
-
-    Used for derived tables that are both measured (to choose a join
-    strategy) and joined: they are computed once, survive executor loss, and
-    hold no cache memory across jobs.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _key_set(keys: DataFrame, on: list[str]) -> tuple[DataFrame, bool]:
     distinct = materialize(keys.select(*on).distinct())
     small = distinct.limit(BROADCAST_KEY_ROWS + 1).count() <= BROADCAST_KEY_ROWS
@@ -57,6 +46,12 @@ def flag_keys(df: DataFrame, keys: DataFrame, on, flag: str) -> DataFrame:
     return df.join(right, on=on, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``df`` materialised once and marked for broadcast when it has at most ``max_rows`` rows."""
+    df = materialize(df)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Joins ``df`` to a derived table that is usually small (a dictionary, a key map).
 
@@ -66,6 +61,4 @@ def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows
     skewed partitions.
     """
     on = [on] if isinstance(on, str) else list(on)
-    small = materialize(small)
-    fits = small.limit(max_rows + 1).count() <= max_rows
-    return df.join(F.broadcast(small) if fits else small, on=on, how=how)
+    return df.join(small_side(small, max_rows), on=on, how=how)

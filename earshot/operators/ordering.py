@@ -21,7 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.sources.storage import ensure_checkpoint_dir
+from earshot.operators.joins import small_side
+from earshot.sources.storage import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -38,16 +39,14 @@ def dense_index(df: DataFrame, order, name: str = "index") -> DataFrame:
     ``order`` must be total (break ties with a key).  The rows are range
     partitioned and sorted; each row's position is its partition's offset (from
     a table with one row per partition) plus its place inside the partition.
-    The sorted rows are checkpointed first, so the partition layout the offsets
-    describe cannot change on recomputation.
+    The sorted, tagged rows are written once first, so the partition layout
+    the offsets describe cannot change on recomputation.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     sizes = sorted(tuple(r) for r in tagged.groupBy("_part").count().collect())
     offsets, acc = [], 0
@@ -76,7 +75,9 @@ def rank_within_groups(
     ``draw`` is a column of values in [0, 1); ``tie_keys`` break equal draws.
     Each group is cut into ``buckets`` draw ranges.  A window runs per
     (group, range), and each range's offset comes from a table of range sizes,
-    so a group holding most rows still spreads over ``buckets`` tasks.
+    so a group holding most rows still spreads over ``buckets`` tasks.  The
+    offset table has at most groups x ``buckets`` rows; it is broadcast when
+    its size check allows, so the rows are shuffled only once, for the window.
     """
     groups = [groups] if isinstance(groups, str) else list(groups)
     tie_keys = [tie_keys] if isinstance(tie_keys, str) else list(tie_keys)
@@ -91,7 +92,7 @@ def rank_within_groups(
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inside = Window.partitionBy(*groups, "_bucket").orderBy(F.col(draw), *[F.col(k) for k in tie_keys])
     cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)] + [F.col("_bucket") == F.col("_gb")]
-    joined = bucketed.join(offsets, on=cond).drop(*gcols, "_gb")
+    joined = bucketed.join(small_side(offsets), on=cond).drop(*gcols, "_gb")
     return joined.withColumn(name, F.col("_offset") + F.row_number().over(inside)).drop(
         "_bucket", "_offset"
     )

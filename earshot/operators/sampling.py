@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import keyed_draw, row_fingerprint
-from earshot.operators.joins import filter_by_keys, join_small
+from earshot.operators.joins import filter_by_keys, join_small, small_side
 from earshot.operators.ordering import rank_within_groups
+from earshot.sources.storage import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -55,7 +56,7 @@ def exact_stratified_split(df: DataFrame, label: str, keys, train: float = 0.8,
     )
     sizes = df.groupBy(F.col(label).alias("_cls")).agg(F.count(F.lit(1)).alias("_class_n"))
     ranked = rank_within_groups(with_draw, label, "_draw", "_tie", name="_rank")
-    ranked = ranked.join(sizes, F.col(label).eqNullSafe(F.col("_cls"))).drop("_cls")
+    ranked = ranked.join(small_side(sizes), F.col(label).eqNullSafe(F.col("_cls"))).drop("_cls")
     return ranked.withColumn(
         "split",
         F.when(F.col("_rank") < F.col("_class_n") * F.lit(train), TRAIN).otherwise(TEST),
@@ -116,5 +117,8 @@ def user_covering_split(
     move = F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(train)).cast("bigint") - 1)
     repaired = ranked.withColumn("split", F.when(F.col("_rank") <= move, TRAIN).otherwise(TEST))
     cols = listens.columns + ["split"]
-    return kept.select(*cols).unionByName(repaired.select(*cols))
+    # The repaired rows are few and written once; a union of two inputs that
+    # report the same hash partitioning can otherwise be zipped partition by
+    # partition, which fails when adaptive execution sized them differently.
+    return kept.select(*cols).unionByName(materialize(repaired.select(*cols)))
 

@@ -151,10 +151,12 @@ def repeated_track_ids(spark: SparkSession, root: str) -> DataFrame:
     moments = labels.with_track_id(read_table(spark, root, "moment_features"))
     rhythm = labels.with_track_id(read_table(spark, root, "rhythm_features"))
     genres = read_table(spark, root, "genre_labels")
+    # Each part is a short list of repeated ids; one partition each keeps the
+    # union from zipping parts that report the same hash partitioning.
     return (
-        labels.repeated_keys(moments, "track_id", "moment_features")
-        .unionByName(labels.repeated_keys(rhythm, "track_id", "rhythm_features"))
-        .unionByName(labels.repeated_keys(genres, "track_id", "genre_labels"))
+        labels.repeated_keys(moments, "track_id", "moment_features").coalesce(1)
+        .unionByName(labels.repeated_keys(rhythm, "track_id", "rhythm_features").coalesce(1))
+        .unionByName(labels.repeated_keys(genres, "track_id", "genre_labels").coalesce(1))
     )
 
 
@@ -316,7 +318,8 @@ def feature_schema_check(spark: SparkSession, root: str) -> DataFrame:
     catalog = feature_schema_catalog(spark, root)
     out = None
     for family, table in FAMILY_TABLES.items():
-        check = sidecars.schema_check(spark, catalog, family, read_table(spark, root, table))
+        # At most a few thousand positions per family: one partition each.
+        check = sidecars.schema_check(spark, catalog, family, read_table(spark, root, table)).coalesce(1)
         out = check if out is None else out.unionByName(check)
     return out
 

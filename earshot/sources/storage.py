@@ -8,6 +8,8 @@ warehouse used, and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _TABLES = "earshot-tables"
@@ -49,3 +51,15 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into a new table under the shared folder and reads it back.
+
+    The result has no lineage to recompute after an executor loss, holds no
+    cache memory, and carries file-size statistics for join planning.  Each
+    call writes a new folder, so concurrent jobs never share one.
+    """
+    path = f"{work_root(df.sparkSession)}/earshot-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
