@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.words import Words, lists, run_hashes, text_blocks
+from earshot.llm.words import Words, lists, mix, run_hashes, text_blocks
 from earshot.sources.storage import ensure_checkpoint_dir
 from earshot.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def _slicer(size: int, phrase: int) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(phrases[keep]),
-                    pa.array(docs % parts[keep]),
+                    pa.array((mix((docs + first).astype(np.uint64)) % parts[keep].astype(np.uint64)).astype(np.int64)),
                     pa.array(parts[keep] > 1),
                     pa.array(docs),
                     block.column("version").take(pa.array(row)),
@@ -137,7 +137,7 @@ def _subtrees(size: int) -> Callable:
     """Finds the deep nodes below each group of suffixes and who loses the passage.
 
     Rows without ``label`` are word ranges to remove.  Rows with one are beginnings whose
-    phrase was dealt over several groups and which are the first of their own group.
+    phrase was dealt over several groups and which no earlier document in their group has.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +162,7 @@ def _subtrees(size: int) -> Callable:
             gone = np.flatnonzero(lost)
             begin = np.flatnonzero((np.diff(gone, prepend=-2) != 1) | (np.diff(of[gone], prepend=-1) != 0))
             end = np.append(begin[1:], len(gone))[: len(begin)] - 1
-            node = np.zeros(len(of), bool)
-            node[leaves[np.flatnonzero(new)]] = True
-            open_ = np.flatnonzero(node & table["split"].to_numpy(zero_copy_only=False)[of])
+            open_ = np.flatnonzero(~lost & table["split"].to_numpy(zero_copy_only=False)[of])
             labels = [None] * len(begin) + [hashlib.md5(suffixes[i].tobytes()).digest() for i in open_.tolist()]
             source = pa.array(np.append(of[gone[begin]], of[open_]).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -204,9 +202,12 @@ def repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFr
         "doc_id", "version", F.lit(0).alias("first"), F.col("n_words").cast("int").alias("last")
     )
 
-    single = owned.where("doc_id = owner").select("doc_id", "version", F.explode(F.array_distinct("phrases")).alias("phrase"))
+    owned = owned.where("doc_id = owner")
+    single = owned.select("doc_id", "version", F.explode(F.array_distinct("phrases")).alias("phrase"))
+    # A repetitive text has many suffixes with one phrase, so groups are sized by suffixes.
     common = (
-        single.groupBy("phrase")
+        owned.select("doc_id", F.explode("phrases").alias("phrase"))
+        .groupBy("phrase")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
         .where("low < high")
         .select("phrase", F.ceil(F.col("n") / GROUP_SLICES).alias("parts"))
