@@ -44,7 +44,7 @@ def _covered(places: Column) -> Column:
         new = at + 3 - F.greatest(at, sofar["end"])
         return F.struct((at + 3).alias("end"), (sofar["n"] + new).alias("n"))
 
-    return F.aggregate(F.array_sort(places), start, add, lambda sofar: sofar["n"])
+    return F.aggregate(F.sort_array(places), start, add, lambda sofar: sofar["n"])
 
 
 def _distance(counts: Column, reference: Column) -> Column:
@@ -95,21 +95,25 @@ def text_profiles(docs: DataFrame) -> DataFrame:
     )
     every_run = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("run"), i.alias("at")),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
     )
     known = F.array(*map(F.lit, COMMON_WORDS))
+    longest = max(map(len, COMMON_WORDS))
     profiles = profiles.withColumns(
         {
-            "runs": F.when(F.size(words) >= 3, F.array_sort(every_run)),
-            "hits": F.filter(words, lambda w: (F.length(w) <= max(map(len, COMMON_WORDS))) & F.array_contains(known, w)),
+            "runs": F.when(F.size(words) >= 3, every_run),
+            "hits": F.filter(words, lambda w: (F.length(w) <= longest) & F.array_contains(known, w)),
         }
     )
+    # Only texts with a repeated run need to know where it stands.
+    placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at")))
+    profiles = profiles.withColumn("sorted", F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(placed)))
 
     def repeated(x: Column, i: Column) -> Column:
-        before, after = F.get(runs, i - 1)["run"], F.get(runs, i + 1)["run"]
+        before, after = F.get("sorted", i - 1)["run"], F.get("sorted", i + 1)["run"]
         return before.eqNullSafe(x["run"]) | after.eqNullSafe(x["run"])
 
-    places = F.transform(F.filter(runs, repeated), lambda x: x["at"])
+    places = F.transform(F.filter("sorted", repeated), lambda x: x["at"])
     return profiles.select(
         "doc_id",
         "lang",
@@ -119,7 +123,7 @@ def text_profiles(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         F.coalesce(_covered(places), F.lit(0)).alias("n_repeat_words"),
         "characters",
-        F.transform(known, lambda c: F.size(F.filter("hits", lambda h: h == c))).alias("common"),
+        F.array(*(F.size("hits") - F.size(F.array_remove("hits", word)) for word in COMMON_WORDS)).alias("common"),
     )
 
 
