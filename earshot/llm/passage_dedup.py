@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.words import Words, lists, mix, run_hashes, text_blocks
+from earshot.llm.words import Words, lists, mix, run_hashes, text_blocks, whole_groups
 from earshot.sources.storage import ensure_checkpoint_dir
 from earshot.sources.tables import read_table
 
@@ -116,23 +116,6 @@ def _slicer(size: int, phrase: int) -> Callable:
     return cut
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroups sorted batches so that no group of suffixes is cut in two."""
-    waiting = None
-    for batch in batches:
-        if batch.num_rows:
-            table = pa.Table.from_batches([batch])
-            table = table if waiting is None else pa.concat_tables([waiting, table])
-            phrase, part = table["phrase"].to_numpy(), table["part"].to_numpy()
-            last = np.flatnonzero((phrase != phrase[-1]) | (part != part[-1]))
-            cut = int(last[-1]) + 1 if len(last) else 0
-            if cut:
-                yield table.slice(0, cut)
-            waiting = table.slice(cut)
-    if waiting is not None:
-        yield waiting
-
-
 def _subtrees(size: int) -> Callable:
     """Finds the deep nodes below each group of suffixes and who loses the passage.
 
@@ -141,7 +124,7 @@ def _subtrees(size: int) -> Callable:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches, "phrase", "part"):
             table = table.take(np.argsort(table["doc_id"].to_numpy(), kind="stable")).combine_chunks()
             column = table["words"].combine_chunks()
             column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column

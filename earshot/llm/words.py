@@ -135,3 +135,23 @@ def lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Regroups batches that are sorted by ``keys`` so that no group of equal keys is cut in two."""
+    waiting = None
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            other = np.zeros(len(table), bool)
+            for key in keys:
+                values = table[key].to_numpy()
+                other |= values != values[-1]
+            last = np.flatnonzero(other)
+            cut = int(last[-1]) + 1 if len(last) else 0
+            if cut:
+                yield table.slice(0, cut)
+            waiting = table.slice(cut)
+    if waiting is not None:
+        yield waiting
