@@ -4,7 +4,7 @@ Two lines lie within one edit of each other if they agree once one character, or
 where one is missing, is blanked out.  Each line therefore emits one hashed key for each of
 its characters and for each gap between them; all lines with a common key are within one
 edit, and the earliest of them is kept.  An edit leaves the first or the last half of a line
-intact, so only lines that share such a half with another line emit keys.
+intact, so only lines that share their beginning or end with another line emit keys.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.words import BYTE_VALUES, NOT_SPACE, byte_runs, mix, run_hashes, text_blocks, utf8
-from earshot.sources.storage import ensure_checkpoint_dir
+from earshot.sources.storage import ensure_checkpoint_dir, materialize
 from earshot.sources.tables import read_table
 
 # Shorter lines, such as numbers and single words, repeat only when they are equal.
 MIN_CHARS = 20
 
+# Documents with lines to compare that are sent to all tasks; beyond it, texts are shuffled.
+BROADCAST_DOCUMENTS = 200_000
+
 _HALVES = ["half_1", "half_2", "half_3", "half_4"]
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -33,10 +36,11 @@ def _characters(data: np.ndarray) -> np.ndarray:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes of every line that is not blank, and hashes of its halves.
+    """Two hashes of every line that is not blank, and hashes of its beginning and end.
 
-    The halves' lengths follow from the longer line of a pair, which this line may be or
-    may fall short of by one character; hence two pairs of halves.
+    These are about half as long as the line, rounded down to three binary digits.  A line of
+    a pair may be one character longer than the other, so a line for which that makes a
+    difference has them in both lengths.
     """
     for block in text_blocks(batches):
         data, bounds = utf8(block.column("text"))
@@ -50,11 +54,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chars = _characters(data)
         low, high = np.searchsorted(chars, start), np.searchsorted(chars, end)
         length = high - low
-        halves = []
+        halves, sizes = [], []
         for longer in (length, length + 1):
-            half = np.maximum(longer - 1, 0) // 2
-            for begin, to, side in ((start, chars[low + half], 0), (chars[high - half], np.maximum(end, chars[high - half]), 1)):
-                halves.append(mix(run_hashes(values, begin, to) + (2 * longer + side).astype(np.uint64)).view(np.int64))
+            half = np.maximum(longer - 1, 2) // 2
+            step = 2 ** np.maximum(np.log2(half).astype(np.int64) - 2, 0)
+            half = np.minimum(half // step * step, length)
+            sizes.append(half)
+            for begin, to, side in ((start, chars[low + half], 0), (chars[high - half], end, 1)):
+                halves.append(mix(run_hashes(values, begin, np.maximum(begin, to)) + (2 * half + side).astype(np.uint64)).view(np.int64))
         short = length < MIN_CHARS
         yield pa.RecordBatch.from_arrays(
             [
@@ -63,7 +70,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array((breaks[start] - breaks[bounds[row]]).astype(np.int32)),
                 pa.array(run_hashes(values, start, end).view(np.int64)),
                 pa.array(run_hashes(values ^ _SECOND, start, end).view(np.int64)),
-                *(pa.array(half, mask=short) for half in halves),
+                *(pa.array(half, mask=short) for half in halves[:2]),
+                *(pa.array(half, mask=short | (sizes[0] == sizes[1])) for half in halves[2:]),
             ],
             names=["doc_id", "version", "line_no", "hash_1", "hash_2", *_HALVES],
         )
@@ -106,17 +114,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Copies of a line: its first place is enough for all further steps.
     first = lines.groupBy("hash_1", "hash_2").agg(F.min(place).alias("first"), *(F.min(h).alias(h) for h in _HALVES))
-    first = first.checkpoint()
+    first = materialize(first)
     copies = lines.select("hash_1", "hash_2", place).join(first.select("hash_1", "hash_2", "first"), ["hash_1", "hash_2"])
     copies = copies.where(F.struct("place.doc_id", "place.line_no") > F.struct("first.doc_id", "first.line_no"))
 
-    halves = first.where("half_1 is not null").select(F.col("first").alias("place"), F.explode(F.array(*_HALVES)).alias("half"))
-    common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    near = halves.join(common, "half").select("place.*").distinct()
-    near = near.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("numbers"))
+    halves = first.select("first.*", F.explode(F.array_compact(F.array(*_HALVES))).alias("half"))
+    common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    near = halves.join(common, "half").groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("numbers")).checkpoint()
+    if near.count() <= BROADCAST_DOCUMENTS:
+        near = F.broadcast(near)
     near = texts.join(near, ["doc_id", "version"]).withColumn("split", F.split("text", "\n"))
     near = near.select("doc_id", "version", "split", F.explode("numbers").alias("line_no"))
-    near = near.select(place, F.element_at("split", F.col("line_no") + 1).alias("line")).checkpoint()
+    near = near.select(place, F.element_at("split", F.col("line_no") + 1).alias("line"))
+    near = materialize(near)
     keys = near.select("place", "line").mapInArrow(_neighbourhood, "key long, place struct<doc_id:long,line_no:int,version:long>")
     earliest = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     edits = keys.join(earliest, "key").where("first < place").select("place", "first").distinct()
