@@ -70,10 +70,11 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array((breaks[start] - breaks[bounds[row]]).astype(np.int32)),
                 pa.array(run_hashes(values, start, end).view(np.int64)),
                 pa.array(run_hashes(values ^ _SECOND, start, end).view(np.int64)),
+                pa.array(length),
                 *(pa.array(half, mask=short) for half in halves[:2]),
                 *(pa.array(half, mask=short | (sizes[0] == sizes[1])) for half in halves[2:]),
             ],
-            names=["doc_id", "version", "line_no", "hash_1", "hash_2", *_HALVES],
+            names=["doc_id", "version", "line_no", "hash_1", "hash_2", "chars", *_HALVES],
         )
 
 
@@ -108,19 +109,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     texts = texts.where("doc_id is not null and text is not null")
-    fields = ", ".join(f"{c} long" for c in ("hash_1", "hash_2", *_HALVES))
+    fields = ", ".join(f"{c} long" for c in ("hash_1", "hash_2", "chars", *_HALVES))
     lines = texts.mapInArrow(_index, f"doc_id long, version long, line_no int, {fields}")
     place = F.struct("doc_id", "line_no", "version").alias("place")
 
     # Copies of a line: its first place is enough for all further steps.
-    first = lines.groupBy("hash_1", "hash_2").agg(F.min(place).alias("first"), *(F.min(h).alias(h) for h in _HALVES))
+    first = lines.groupBy("hash_1", "hash_2").agg(F.min(place).alias("first"), *(F.min(c).alias(c) for c in ("chars", *_HALVES)))
     first = materialize(first)
     copies = lines.select("hash_1", "hash_2", place).join(first.select("hash_1", "hash_2", "first"), ["hash_1", "hash_2"])
     copies = copies.where(F.struct("place.doc_id", "place.line_no") > F.struct("first.doc_id", "first.line_no"))
 
-    halves = first.select("first.*", F.explode(F.array_compact(F.array(*_HALVES))).alias("half"))
+    halves = first.select("first.*", "chars", F.explode(F.array_compact(F.array(*_HALVES))).alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = halves.join(common, "half").groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("numbers")).checkpoint()
+    # Of the lines with a common half, only those whose lengths differ by one at most matter.
+    halves = halves.join(common, "half").withColumn("longer", F.explode(F.array("chars", F.col("chars") + 1)))
+    common = halves.groupBy("half", "longer").agg(F.count("*").alias("n")).where("n > 1").select("half", "longer")
+    near = halves.join(common, ["half", "longer"])
+    near = near.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("numbers")).checkpoint()
     if near.count() <= BROADCAST_DOCUMENTS:
         near = F.broadcast(near)
     near = texts.join(near, ["doc_id", "version"]).withColumn("split", F.split("text", "\n"))
