@@ -1,22 +1,17 @@
 """Pearson correlation of feature columns and greedy pruning of correlated features.
 
-Narrow families use one aggregate of ``covar_samp`` and ``stddev_samp`` per
-pair; wide families use MLlib's distributed Gram matrix.  Either way only the
-d x d result reaches the driver, and the pruning choice works on it alone.
+One pass takes each column's mean and deviation, a second MLlib's Gram matrix of the
+standardised columns.  Only the d x d result reaches the driver, and the pruning choice
+works on it alone.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many columns the pairwise aggregate grows too wide; MLlib is used.
-NARROW_COLUMNS = 16
-
 
 def complete_rows(df: DataFrame, cols) -> DataFrame:
     """Rows with no null and no NaN in any of ``cols``."""
@@ -26,46 +21,28 @@ def complete_rows(df: DataFrame, cols) -> DataFrame:
     return df.where(cond)
 
 
-def _matrix_narrow(df: DataFrame, cols) -> list[list[float | None]]:
-    d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(d):
-        aggs.append(F.stddev_samp(cols[i]).alias(f"s{i}"))
-        for j in range(i + 1, d):
-            aggs.append(F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
-    m: list[list[float | None]] = [[None] * d for _ in range(d)]
-    if row["n"] < 2:
-        return m
-    sd = [row[f"s{i}"] for i in range(d)]
-    for i in range(d):
-        if sd[i] and sd[i] > 0:
-            m[i][i] = 1.0
-        for j in range(i + 1, d):
-            if sd[i] and sd[j] and sd[i] > 0 and sd[j] > 0:
-                r = row[f"c{i}_{j}"] / (sd[i] * sd[j])
-                m[i][j] = m[j][i] = r
-    return m
-
-
-def _matrix_wide(df: DataFrame, cols) -> list[list[float | None]]:
-    d = len(cols)
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="skip").transform(df).select("_v")
-    if vec.limit(2).count() < 2:
-        return [[None] * d for _ in range(d)]
-    mat = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
-    return [[None if math.isnan(float(mat[i][j])) else float(mat[i][j]) for j in range(d)] for i in range(d)]
-
-
 def correlation_matrix(df: DataFrame, cols) -> list[list[float | None]]:
     """The Pearson matrix over rows complete in every column, as nested lists.
 
-    Null where a column is constant or fewer than two rows are complete.
+    Null where a column is constant or fewer than two rows are complete.  Columns are
+    standardised first, so those of tiny variance keep their correlation.
     """
     complete = complete_rows(df.select(*cols), cols)
-    if len(cols) <= NARROW_COLUMNS:
-        return _matrix_narrow(complete, cols)
-    return _matrix_wide(complete, cols)
+    stats = complete.agg(
+        *(f(F.col(c)).alias(f"{name}_{i}") for i, c in enumerate(cols)
+          for name, f in (("low", F.min), ("high", F.max), ("mean", F.mean), ("sd", F.stddev_samp)))
+    ).first()
+    varied = [i for i in range(len(cols)) if stats[f"low_{i}"] != stats[f"high_{i}"] and stats[f"sd_{i}"]]
+    matrix: list[list[float | None]] = [[None] * len(cols) for _ in cols]
+    if not varied:
+        return matrix
+    scaled = complete.select(*(((F.col(cols[i]) - stats[f"mean_{i}"]) / stats[f"sd_{i}"]).alias(f"c{i}") for i in varied))
+    vectors = VectorAssembler(inputCols=scaled.columns, outputCol="_v").transform(scaled).select("_v")
+    found = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    for i, row in zip(varied, found):
+        for j, r in zip(varied, row):
+            matrix[i][j] = 1.0 if i == j else float(r)
+    return matrix
 
 
 def long_form(spark, cols, matrix) -> DataFrame:

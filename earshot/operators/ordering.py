@@ -120,7 +120,7 @@ def running_totals(
         F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * b).alias("q")
     ).first()
     bounds = sorted({float(x) for x in (bounds_row["q"] or []) if x is not None and not math.isnan(x)})
-    splits = [-math.inf] + bounds + [math.inf]
+    splits = [-math.inf] + (bounds or [0.0]) + [math.inf]  # a table without rows has no bounds
     keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
     keyed = Bucketizer(
         splits=splits, inputCol="_order_d", outputCol="_bucket", handleInvalid="keep"

@@ -212,7 +212,7 @@ def covering_split(spark: SparkSession, root: str, train: float = 0.7, seed=HOLD
 def user_covering_listens_split(spark: SparkSession, root: str, train: float = 0.7, seed=HOLDOUT_SEED) -> DataFrame:
     """70/30 split repaired so every test listener trains; written partitioned by split."""
     out = covering_split(spark, root, train, seed)
-    written = write_table(out, table_path(spark, "listens_split"), partition_by=["split"])
+    written = write_table(out, table_path(spark, "listens_split", root), partition_by=["split"])
     return written.select("user_id", "song_id", "plays", "split")
 
 

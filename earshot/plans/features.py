@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from earshot.operators import cleaning, correlation, labels
 from earshot.plans import common
 from earshot.plans.common import CLEAN_CTES, sql_is_nan, sql_not_nan
 from earshot.sources import files, sidecars
-from earshot.sources.storage import table_path, write_table
+from earshot.sources.storage import materialize, table_path, write_table
 from earshot.sources.tables import MOMENT_FEATURES, RHYTHM_FEATURES, read_table
 
 # Feature families and the tables they describe.
@@ -71,7 +73,7 @@ FROM c
 
 def labelled_moment_features(spark: SparkSession, root: str) -> DataFrame:
     """Moment features joined to cleaned genre labels, with the Electronic label; written."""
-    return write_table(labelled(spark, root), table_path(spark, "labelled_moment_features"))
+    return write_table(labelled(spark, root), table_path(spark, "labelled_moment_features", root))
 
 
 LABELLED_MOMENT_FEATURES_SQL = f"WITH {LABEL_CTES} SELECT * FROM labelled"
@@ -151,13 +153,13 @@ def repeated_track_ids(spark: SparkSession, root: str) -> DataFrame:
     moments = labels.with_track_id(read_table(spark, root, "moment_features"))
     rhythm = labels.with_track_id(read_table(spark, root, "rhythm_features"))
     genres = read_table(spark, root, "genre_labels")
-    # Each part is a short list of repeated ids; one partition each keeps the
-    # union from zipping parts that report the same hash partitioning.
-    return (
-        labels.repeated_keys(moments, "track_id", "moment_features").coalesce(1)
-        .unionByName(labels.repeated_keys(rhythm, "track_id", "rhythm_features").coalesce(1))
-        .unionByName(labels.repeated_keys(genres, "track_id", "genre_labels").coalesce(1))
+    # Each part is written first: a union would pair up partitions of equally hashed parts.
+    parts = (
+        labels.repeated_keys(moments, "track_id", "moment_features"),
+        labels.repeated_keys(rhythm, "track_id", "rhythm_features"),
+        labels.repeated_keys(genres, "track_id", "genre_labels"),
     )
+    return reduce(DataFrame.unionByName, map(materialize, parts))
 
 
 def _repeated_sql(source: str, select: str) -> str:
@@ -176,6 +178,11 @@ REPEATED_TRACK_IDS_SQL = "\nUNION ALL\n".join(
 # -------------------------------------------------------------- statistics
 
 
+def rhythm_feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, null and NaN counts, mean, sd, min and max of each rhythm feature."""
+    return correlation.feature_summary(read_table(spark, root, "rhythm_features"), RHYTHM_FEATURES)
+
+
 def moment_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Valid, null and NaN counts, mean, sd, min and max of each moment feature."""
     return correlation.feature_summary(read_table(spark, root, "moment_features"), MOMENT_FEATURES)

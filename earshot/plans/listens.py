@@ -53,8 +53,8 @@ def clean_listens(spark: SparkSession, root: str) -> DataFrame:
     The table replaces earlier output, so a rerun after a stop yields the same
     table; the row counts before and after are written beside it.
     """
-    cleaned = write_table(common.clean_listens(spark, root), table_path(spark, "clean_listens"))
-    write_table(cleaning_stage_counts(spark, root), table_path(spark, "clean_listens_counts"))
+    cleaned = write_table(common.clean_listens(spark, root), table_path(spark, "clean_listens", root))
+    write_table(cleaning_stage_counts(spark, root), table_path(spark, "clean_listens_counts", root))
     return cleaned
 
 
@@ -510,7 +510,7 @@ SELECT * FROM song_stats WHERE play_count < (SELECT quantile_cont(play_count, 0.
 def activity_pruned_listens(spark: SparkSession, root: str, min_user_plays=None, min_song_plays=None) -> DataFrame:
     """Drops rows of light listeners and rarely played songs and writes the pruned table."""
     pruned = pruning.prune_low_activity(common.clean_listens(spark, root), min_user_plays, min_song_plays)
-    return write_table(pruned, table_path(spark, "activity_pruned_listens"))
+    return write_table(pruned, table_path(spark, "activity_pruned_listens", root))
 
 
 ACTIVITY_PRUNED_CTES = """
@@ -528,7 +528,7 @@ ACTIVITY_PRUNED_LISTENS_SQL = f"WITH {CLEAN_CTES}, {ACTIVITY_PRUNED_CTES} SELECT
 def support_pruned_listens(spark: SparkSession, root: str, user_above: int = 34, song_above: int = 5) -> DataFrame:
     """Keeps listeners with enough rows, then songs with enough rows among them; writes the table."""
     pruned = support_pruned(spark, root, user_above, song_above)
-    return write_table(pruned, table_path(spark, "support_pruned_listens"))
+    return write_table(pruned, table_path(spark, "support_pruned_listens", root))
 
 
 def support_pruned(spark: SparkSession, root: str, user_above: int = 34, song_above: int = 5) -> DataFrame:

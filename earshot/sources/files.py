@@ -44,9 +44,8 @@ def line_counts_per_file(spark: SparkSession, path: str) -> DataFrame:
 def file_preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     """The first ``n`` lines of every file under ``path``.
 
-    Only each file's first split (block start 0) is ranked, by position in the
-    scan, so a large file never gathers on one task; the result is bounded by
-    files times ``n``.  A first split shorter than ``n`` lines yields fewer.
+    Each split of a file offers its first ``n`` lines, and the first ``n`` of those in file
+    order remain, so no task holds more than ``n`` lines per split.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -54,10 +53,12 @@ def file_preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_path").orderBy("_pos")
+    in_split = Window.partitionBy("file_path", "_block").orderBy("_pos")
+    in_file = Window.partitionBy("file_path").orderBy("_block", "_pos")
     return (
-        lines.where(F.col("_block") == 0)
-        .withColumn("line_no", F.row_number().over(w))
+        lines.withColumn("_n", F.row_number().over(in_split))
+        .where(F.col("_n") <= n)
+        .withColumn("line_no", F.row_number().over(in_file))
         .where(F.col("line_no") <= n)
         .select("file_path", F.col("line_no").cast("int"), "line")
     )

@@ -1,13 +1,13 @@
 """Where jobs keep checkpoints and the tables they write.
 
 On a cluster the shared folder is named by ``spark.checkpoint.dir``; jobs read it
-from the session and never fall back to a machine-local temporary folder.  Only
-when the session names none (a bare local session) is a folder under the SQL
-warehouse used, and registered as the checkpoint folder.
+from the session.  Only a local session that names none uses a folder under its SQL
+warehouse; on a cluster that is an error, as executors may not share that folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             base = current.rstrip("/").rsplit("/", 1)[0]
         else:
+            if not spark.sparkContext.master.split("[")[0] == "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/earshot-work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
@@ -34,9 +36,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Path of a table written by a job, under the shared folder."""
-    return f"{work_root(spark)}/{_TABLES}/{name}"
+def table_path(spark: SparkSession, name: str, root: str) -> str:
+    """Path of the table that a job writes for the inputs under ``root``, in the shared folder."""
+    source = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{_TABLES}/{source}/{name}"
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
@@ -58,8 +61,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The result has no lineage to recompute after an executor loss, holds no
     cache memory, and carries file-size statistics for join planning.  Each
-    call writes a new folder, so concurrent jobs never share one.
+    call writes a new folder, so concurrent jobs never share one; it is deleted
+    when the application ends.
     """
     path = f"{work_root(df.sparkSession)}/earshot-materialized/{uuid.uuid4().hex}"
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)
