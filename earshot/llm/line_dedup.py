@@ -35,6 +35,13 @@ def _characters(data: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
 
 
+def _half(length: np.ndarray) -> np.ndarray:
+    """How many characters at one end an edit leaves alone, rounded down to three binary digits."""
+    half = np.maximum(length - 1, 2) // 2
+    step = 2 ** np.maximum(np.log2(half).astype(np.int64) - 2, 0)
+    return half // step * step
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two hashes of every line that is not blank, and hashes of its beginning and end.
 
@@ -56,9 +63,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = high - low
         halves, sizes = [], []
         for longer in (length, length + 1):
-            half = np.maximum(longer - 1, 2) // 2
-            step = 2 ** np.maximum(np.log2(half).astype(np.int64) - 2, 0)
-            half = np.minimum(half // step * step, length)
+            half = np.minimum(_half(longer), length)
             sizes.append(half)
             for begin, to, side in ((start, chars[low + half], 0), (chars[high - half], end, 1)):
                 halves.append(mix(run_hashes(values, begin, np.maximum(begin, to)) + (2 * half + side).astype(np.uint64)).view(np.int64))
@@ -79,9 +84,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of each line: one with each character blanked out, one with a blank in each gap."""
+    """Keys of each line outside the end that it shares with another one.
+
+    If ``gap``, the other line has one more character, and each gap gets a blank; if not, each
+    character is blanked out.
+    """
     for batch in batches:
         keys, rows, size = [], [], 0
+        ends, gaps = batch.column("at_end").to_pylist(), batch.column("gap").to_pylist()
         for row, line in enumerate([*batch.column("line").to_pylist(), None]):
             if line is None or size > 1_000_000:
                 if keys:
@@ -93,7 +103,9 @@ def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 chars, values, zero = _characters(data), BYTE_VALUES[data], np.zeros(1, np.int64)
                 before = run_hashes(values, np.broadcast_to(zero, len(chars)), chars)
                 after = run_hashes(values, chars, np.broadcast_to(zero + len(data), len(chars)))
-                keys.append(np.append(mix(before[:-1] * _SECOND + after[1:]), mix(before * _SECOND + after)))
+                found = mix(before * _SECOND + after) if gaps[row] else mix(before[:-1] * _SECOND + after[1:])
+                same = int(_half(np.array(len(chars) - 1)))
+                keys.append(found[:-same] if ends[row] else found[same:])
                 rows.append(row)
                 size += len(keys[-1])
 
@@ -119,23 +131,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copies = lines.select("hash_1", "hash_2", place).join(first.select("hash_1", "hash_2", "first"), ["hash_1", "hash_2"])
     copies = copies.where(F.struct("place.doc_id", "place.line_no") > F.struct("first.doc_id", "first.line_no"))
 
-    halves = first.select("first.*", "chars", F.explode(F.array_compact(F.array(*_HALVES))).alias("half"))
+    halves = first.select("first.*", "chars", F.posexplode(F.array(*_HALVES)).alias("which", "half")).where("half is not null")
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     # Of the lines with a common half, only those whose lengths differ by one at most matter.
     halves = halves.join(common, "half").withColumn("longer", F.explode(F.array("chars", F.col("chars") + 1)))
-    common = halves.groupBy("half", "longer").agg(F.count("*").alias("n")).where("n > 1").select("half", "longer")
-    near = halves.join(common, ["half", "longer"])
-    near = near.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("numbers")).checkpoint()
+    common = halves.groupBy("half", "longer").agg(F.count("*").alias("n"), F.max("chars").alias("most"))
+    common = common.where("n > 1 and most = longer").select("half", "longer")
+    way = F.struct("line_no", (F.col("which") % 2 == 1).alias("at_end"), (F.col("chars") < F.col("longer")).alias("gap"))
+    near = halves.join(common, ["half", "longer"]).groupBy("doc_id", "version").agg(F.collect_set(way).alias("ways"))
+    near = near.checkpoint()
     if near.count() <= BROADCAST_DOCUMENTS:
         near = F.broadcast(near)
     near = texts.join(near, ["doc_id", "version"]).withColumn("split", F.split("text", "\n"))
-    near = near.select("doc_id", "version", "split", F.explode("numbers").alias("line_no"))
-    near = near.select(place, F.element_at("split", F.col("line_no") + 1).alias("line"))
-    near = materialize(near)
-    keys = near.select("place", "line").mapInArrow(_neighbourhood, "key long, place struct<doc_id:long,line_no:int,version:long>")
-    earliest = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    edits = keys.join(earliest, "key").where("first < place").select("place", "first").distinct()
-    edits = edits.join(near, "place").join(near.select(F.col("place").alias("first"), F.col("line").alias("kept")), "first")
+    near = near.select("doc_id", "version", "split", F.inline("ways"))
+    near = materialize(near.select(place, "at_end", "gap", F.element_at("split", F.col("line_no") + 1).alias("line")))
+    keys = near.mapInArrow(_neighbourhood, "key long, place struct<doc_id:long,line_no:int,version:long>")
+    # Distinct lines with one key differ in one character, so there are no more than characters.
+    same = keys.groupBy("key").agg(F.collect_set("place").alias("places")).where(F.size("places") > 1)
+    edits = same.select(F.array_min("places").alias("first"), F.explode("places").alias("place")).where("first < place").distinct()
+    lines_of = near.select("place", "line").distinct()
+    edits = edits.join(lines_of, "place").join(lines_of.select(F.col("place").alias("first"), F.col("line").alias("kept")), "first")
     edits = edits.where(F.levenshtein("line", "kept", 1) >= 0)
 
     gone = copies.select("place.*").union(edits.select("place.*"))

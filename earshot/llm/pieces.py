@@ -25,7 +25,7 @@ from earshot.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 class Vocabulary:

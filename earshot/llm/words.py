@@ -67,7 +67,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterable[pa.RecordBatch], most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cuts batches into runs of rows with about ``most`` bytes in ``text``; one row stays whole."""
     for batch in batches:
         if not batch.num_rows:
