@@ -4,16 +4,18 @@ The segmentation is the one with the highest sum of piece scores.  It is found f
 right: the best way to reach a character depends only on the last few characters, as far as
 the longest piece goes.  As soon as all ways that are still open pass through one boundary,
 the ids before it are final and are given out, so the state stays small however long the
-text.  No piece reaches over the beginning of a word, so every word is a closed stretch and
-is segmented once per task.
+text.  Where no piece reaches over the beginning of a word, every word is a closed stretch, and
+frequent ones are segmented once per task.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
-from math import log
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,13 @@ from earshot.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
+# Ways to cut a text into stretches, finest first: at words and punctuation, at spaces, not at
+# all.  The first one that cuts through no piece of the vocabulary leaves the ids unchanged.
+STRETCHES = [re.compile(p, re.DOTALL) for p in (r" *[A-Za-zÀ-ɏ]+| *[^ A-Za-zÀ-ɏ]+| +", r" *[^ ]+| +", r".+")]
+# Characters after which finished ids are looked for.
+WINDOW = 32
+UNFINISHED = (-inf, -1)
 
 
 class Vocabulary:
@@ -56,36 +64,60 @@ class Vocabulary:
             self.texts.append(text.encode())
             if text and not model.is_unused(i):
                 self.scores[text] = (-log(2 + abs(model.get_score(i))) if ranked else model.get_score(i), i)
-        self.longest = max(map(len, self.scores))
         self.worst = min(score for score, _ in self.scores.values()) - 10
-        self.crosses_words = any(" " in piece.lstrip(" ") for piece in self.scores)
-
-    def stream(self, characters: Iterator[str]) -> Iterator[list[int]]:
+        self.stretches = next(cut for cut in STRETCHES if all(cut.fullmatch(piece) for piece in self.scores))
+        self.single = {text: (score, (i,)) for text, (score, i) in self.scores.items() if len(text) == 1}
+        # What a piece may begin with counts as unfinished, so that a search ends where no piece goes on.
+        for piece in list(self.scores):
+            for end in range(2, len(piece)):
+                self.scores.setdefault(piece[:end], UNFINISHED)
+        self.openings = {piece[0] for piece in self.scores if len(piece) > 1}
+
+    def _spell(self, character: str) -> tuple[float, tuple]:
+        """Score and ids of a character that has no piece."""
+        ids = tuple(self.bytes[b] for b in character.encode())
+        return self.worst * len(ids), ids
+
+    def stream(self, characters: Iterable[str]) -> Iterator[list[int]]:
         """Ids of the best segmentation, given out as soon as they are final."""
-        window, best, back = "", [0.0], [(0, ())]
+        scores, single, openings = self.scores.get, self.single.get, self.openings
+        window, best, back, end = "", [0.0], [(0, ())], 0
+        # Boundaries from which a piece may still reach over the next character.
+        open_: list[int] = []
         for character in characters:
             window += character
-            end = len(window)
-            spelt = tuple(self.bytes[b] for b in character.encode())
-            top, way = best[end - 1] + self.worst * len(spelt), (end - 1, spelt)
-            for start in range(max(0, end - self.longest), end):
-                known = self.scores.get(window[start:])
-                if known and best[start] + known[0] > top:
-                    top, way = best[start] + known[0], (start, (known[1],))
+            score, ids = single(character) or self._spell(character)
+            top, way, going = best[end] + score, (end, ids), []
+            for start in reversed(open_):
+                known = scores(window[start:])
+                if known:
+                    going.append(start)
+                    if best[start] + known[0] >= top:
+                        top, way = best[start] + known[0], (start, (known[1],))
+            going.reverse()
+            if character in openings:
+                going.append(end)
+            open_ = going
+            end += 1
             best.append(top)
             back.append(way)
-            if end % (2 * self.longest) == 0:
-                open_ = set(range(max(0, end - self.longest + 1), end + 1))
-                while len(open_) > 1:
-                    last = max(open_)
-                    open_.remove(last)
-                    open_.add(back[last][0])
-                common = open_.pop()
+            if end >= WINDOW:
+                common = self._common(back, {*open_, end})
                 if common:
                     yield self._path(back, common)
-                    window, best = window[common:], best[common:]
+                    window, best, end = window[common:], best[common:], end - common
                     back = [(0, ())] + [(start - common, ids) for start, ids in back[common + 1 :]]
-        yield self._path(back, len(window))
+                    open_ = [start - common for start in open_]
+        yield self._path(back, end)
+
+    @staticmethod
+    def _common(back: list, places: set[int]) -> int:
+        """The last boundary that the best ways to all ``places`` pass through."""
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(back[last][0])
+        return places.pop()
 
     @staticmethod
     def _path(back: list, end: int) -> list[int]:
@@ -97,30 +129,21 @@ class Vocabulary:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text."""
-        return [i for ids in self.stream(iter(text)) for i in ids]
-
-
-class _Remembered(dict):
-    """Ids of words as bytes, segmented when first met."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = np.array(self.vocabulary.encode(word), np.int32).tobytes()
-        return ids
+        return [i for ids in self.stream(text) for i in ids]
 
 
 def _encoder(shared) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Remembered(shared.value)
-        # A word takes the spaces before it; the first one has a space that decoding removes.
-        cut = re.compile(r".+" if shared.value.crosses_words else r" *[^ ]+| +", re.DOTALL).findall
+        vocabulary = shared.value
+        cut = vocabulary.stretches.findall
+
+        @lru_cache(REMEMBERED_WORDS)
+        def ids_of(word: str) -> bytes:
+            return array("i", vocabulary.encode(word)).tobytes()
+
         for block in text_blocks(batches):
-            ids = [None if t is None else b"".join(map(words.__getitem__, cut(" " + t))) if t else b"" for t in block.column("text").to_pylist()]
+            # Every text gets a space in front, which decoding removes.
+            ids = [None if t is None else b"".join(map(ids_of, cut(" " + t))) if t else b"" for t in block.column("text").to_pylist()]
             counts = np.array([len(x or b"") // 4 for x in ids], np.int64)
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join([x or b"" for x in ids]), np.int32))
