@@ -33,6 +33,8 @@ CLASSES = FREQUENT + ENDINGS
 SHARED_COUNTS = 100_000
 DIMENSIONS, CONTEXT, REACH = 16, 4, 32
 NOISE, BATCH, RATE = 24, 2_048, 0.05
+# Tokens scored at a time; their odds over all classes stay in the processor's cache.
+SCORED = 512
 
 # Hash that stands for the end of a text.
 END = 1
@@ -97,10 +99,14 @@ class Bilinear:
         """Classes of the tokens before each one (-1: before the text), and the mean vector further back."""
         place = np.arange(len(classes)) - np.repeat(starts[:-1], np.diff(starts))
         before = np.stack([np.where(place > j, np.roll(classes, j + 1), -1) for j in range(CONTEXT)], axis=1)
-        total = np.zeros((len(classes) + 1, DIMENSIONS))
-        np.cumsum(self.parts[0][classes], axis=0, out=total[1:])
-        here, reach = np.arange(len(classes)), np.minimum(place, REACH)
-        return before, ((total[here] - total[here - reach]) / np.maximum(1, reach)[:, None]).astype(np.float32)
+        total = np.zeros((DIMENSIONS, len(classes) + 1))
+        reach = np.minimum(place, REACH)
+        back = np.arange(len(classes)) - reach
+        further = np.empty((len(classes), DIMENSIONS), np.float32)
+        for i, vector in enumerate(self.parts[0].T.astype(float)):
+            np.cumsum(vector[classes], out=total[i, 1:])
+            further[:, i] = (total[i, :-1] - total[i][back]) / np.maximum(1, reach)
+        return before, further
 
     def predict(self, before: np.ndarray, further: np.ndarray) -> np.ndarray:
         vectors, weights = np.vstack([self.parts[0], np.zeros(DIMENSIONS, np.float32)]), self.parts[3]
@@ -115,18 +121,21 @@ class Bilinear:
         """One pass of noise-contrastive estimation over some texts."""
         before, further = self.context(classes, starts)
         inputs, outputs, biases, weights = self.parts
+        expected = np.log(NOISE * self.share).astype(np.float32)
+        ones = np.zeros((BATCH, CLASSES), np.float32)
         for at in range(0, len(classes), BATCH):
             seen, near, far = classes[at : at + BATCH], before[at : at + BATCH], further[at : at + BATCH]
             noise = random.choice(CLASSES, NOISE, p=self.share)
             guess = self.predict(near, far)
-            odds = (guess * outputs[seen]).sum(axis=1) + biases[seen] - np.log(NOISE * self.share[seen])
-            false = guess @ outputs[noise].T + biases[noise] - np.log(NOISE * self.share[noise])
-            right = (1 / (1 + np.exp(odds)))[:, None].astype(np.float32)
-            wrong = -(1 / (1 + np.exp(-false))).astype(np.float32)
+            odds = (guess * outputs[seen]).sum(axis=1) + biases[seen] - expected[seen]
+            false = guess @ outputs[noise].T + (biases[noise] - expected[noise])
+            right = (1 / (1 + np.exp(odds)))[:, None]
+            wrong = -1 / (1 + np.exp(-false))
             toward = right * outputs[seen] + wrong @ outputs[noise]
-            ones = np.zeros((len(seen), CLASSES), np.float32)
-            ones[np.arange(len(seen)), seen] = right[:, 0]
-            change, shift = ones.T @ guess, ones.sum(axis=0)
+            rows = np.arange(len(seen))
+            ones[rows, seen] = right[:, 0]
+            change, shift = ones[: len(seen)].T @ guess, np.bincount(seen, right[:, 0], CLASSES)
+            ones[rows, seen] = 0
             np.add.at(change, noise, wrong.T @ guess)
             np.add.at(shift, noise, wrong.sum(axis=0))
             moved, scale = np.zeros(inputs.size), np.empty_like(weights)
@@ -141,13 +150,15 @@ class Bilinear:
 
     def log_probabilities(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Natural logarithm of each token's class probability, normalised over all classes."""
-        before, further = self.context(classes, starts)
-        found = np.empty(len(classes))
-        for at in range(0, len(classes), BATCH):
-            odds = self.predict(before[at : at + BATCH], further[at : at + BATCH]) @ self.parts[1].T + self.parts[2]
+        guess = self.predict(*self.context(classes, starts))
+        found, outputs, room = np.empty(len(classes)), self.parts[1].T.copy(), np.empty((SCORED, CLASSES), np.float32)
+        for at in range(0, len(classes), SCORED):
+            mine = classes[at : at + SCORED]
+            odds = np.matmul(guess[at : at + SCORED], outputs, out=room[: len(mine)])
+            odds += self.parts[2]
             odds -= odds.max(axis=1, keepdims=True)
-            mine = odds[np.arange(len(odds)), classes[at : at + BATCH]]
-            found[at : at + BATCH] = mine - np.log(np.exp(odds, out=odds).sum(axis=1))
+            chosen = odds[np.arange(len(mine)), mine]
+            found[at : at + SCORED] = chosen - np.log(np.exp(odds, out=odds).sum(axis=1))
         return found
 
 
