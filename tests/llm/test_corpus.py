@@ -147,12 +147,12 @@ def test_pieces_decode_to_the_text(docs):
 
 def test_streamed_segmentation_equals_the_whole_one():
     vocabulary = pieces.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
-    text = "internationalisation" * 20
+    text, longest = "internationalisation" * 20, max(map(len, vocabulary.scores))
     parts = list(vocabulary.stream(iter(text)))
     best = [(0.0, ())]
     for end in range(1, len(text) + 1):
         ways = []
-        for start in range(max(0, end - vocabulary.longest), end):
+        for start in range(max(0, end - longest), end):
             if text[start:end] in vocabulary.scores:
                 score, i = vocabulary.scores[text[start:end]]
                 ways.append((best[start][0] + score, (*best[start][1], i)))
