@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.training_rows import labelled_sample
-from earshot.llm.words import NOT_SPACE, Words, text_blocks, utf8
+from earshot.llm.words import NOT_SPACE, Words, mix, text_blocks, utf8
 from earshot.sources.tables import read_table
 
 # Documents that the classifiers are fitted on: labelled ones, and unlabelled ones to exchange.
@@ -49,10 +49,14 @@ def _page(block: pa.RecordBatch) -> np.ndarray:
     data, bounds = words.data, words.text_bounds
 
     def share(inside: np.ndarray) -> np.ndarray:
-        total = np.append(0, np.cumsum(inside))
+        total = np.zeros(len(inside) + 1, np.int64)
+        np.cumsum(inside, out=total[1:])
         return (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds))
 
-    distinct = np.bincount(np.unique(np.stack([words.text.astype(np.uint64), words.hash]), axis=1)[0].astype(np.int64), minlength=len(block)) if len(words) else np.zeros(len(block))
+    text = words.text
+    # A word's hash mixed with its text's number: equal only for repeats inside one text.
+    _, first = np.unique(words.hash ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True)
+    distinct = np.bincount(text[first], minlength=len(block))
     counts = np.maximum(1, words.counts)
     columns = [
         np.ones(len(block)),
