@@ -1,7 +1,7 @@
 """Rules that reject texts whose make-up is unlike that of their language.
 
 Every text has two histograms: classes of characters, and occurrences of the most common
-words of several languages.  Summed over all documents of a language they are its reference.
+words of several languages beside all other words.  Summed over all documents of a language they are its reference.
 A text is rejected when its Jensen-Shannon distance to the reference is too large, provided
 that it is long enough for the histogram to mean something.  Everything is a DataFrame
 expression; texts are read once and never shuffled.
@@ -24,9 +24,9 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COMMON_WORDS = "the of and to in le la les et des der die und das von el y los se que".split()
 
 # Greatest distance, from 0 (same shares) to 1 (nothing in common), and the least number of
-# characters or common words to judge by.
+# characters or words to judge by.
 MOST_CHARACTER_DISTANCE, LEAST_CHARACTERS = 0.25, 200
-MOST_WORD_DISTANCE, LEAST_COMMON_WORDS = 0.8, 30
+MOST_WORD_DISTANCE, LEAST_JUDGED_WORDS = 0.17, 75
 
 # Texts with fewer words, or with a larger share of words in repeated three-word runs, fail.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
@@ -68,8 +68,8 @@ def text_profiles(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``lang``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words in
-    three-word runs that occur twice or more), and the histograms ``characters`` and ``common``.
-    A null text counts as empty, a null language as a language of its own.
+    three-word runs that occur twice or more), and the histograms ``characters`` and ``common``
+    (the common words in order, then all other words).  A null text counts as empty, a null language as a language of its own.
     """
     text, words, runs = F.col("text"), F.col("words"), F.col("runs")
     lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
@@ -123,7 +123,10 @@ def text_profiles(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         F.coalesce(_covered(places), F.lit(0)).alias("n_repeat_words"),
         "characters",
-        F.array(*(F.size("hits") - F.size(F.array_remove("hits", word)) for word in COMMON_WORDS)).alias("common"),
+        F.array(
+            *(F.size("hits") - F.size(F.array_remove("hits", word)) for word in COMMON_WORDS),
+            F.size("words") - F.size("hits"),
+        ).alias("common"),
     )
 
 
@@ -135,7 +138,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     profiles = text_profiles(docs).checkpoint()
-    sums = {"characters": 4, "common": len(COMMON_WORDS)}
+    sums = {"characters": 4, "common": len(COMMON_WORDS) + 1}
     totals = profiles.groupBy("lang").agg(*(F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in sums.items() for i in range(n)))
     # One language may hold most documents, so each reference stands for many join keys.
     reference = totals.select(
@@ -154,7 +157,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
         {
             "base_failed": failed,
             "character_distance": distance("characters", LEAST_CHARACTERS),
-            "word_distance": distance("common", LEAST_COMMON_WORDS),
+            "word_distance": distance("common", LEAST_JUDGED_WORDS),
         }
     )
     unlike = (F.col("character_distance") > MOST_CHARACTER_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)

@@ -178,6 +178,14 @@ def test_licences_follow_their_rules(spark):
     assert found == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: ["MIT", "Apache-2.0"], 5: []}
 
 
+def test_texts_without_common_words_are_unlike_their_language(spark):
+    common = quality_rules.COMMON_WORDS[:6]
+    usual = [" ".join(w for pair in zip(prose(i, 120).split(), common * 20) for w in pair) for i in range(20)]
+    rows = [(i, text, "en") for i, text in enumerate([*usual, prose(50, 240)])]
+    found = quality_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {20}
+
+
 def test_rules_count_repeats(docs):
     found = {r.doc_id: r for r in quality_rules.judge_texts(docs).collect()}
     assert (found[10].n_words, found[10].n_repeat_words, found[10].base_failed) == (3000, 3000, True)
