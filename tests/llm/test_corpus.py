@@ -178,6 +178,40 @@ def test_licences_follow_their_rules(spark):
     assert found == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: ["MIT", "Apache-2.0"], 5: []}
 
 
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), "BSD-3-Clause"),
+        (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertise", "bsd-endorse"), "BSD-4-Clause"),
+        (("apache-2-grant", "apache-2-use", "apache-2-copy", "apache-2-as-is"), "Apache-2.0"),
+        (("gpl-grant-2-only", "gpl-hope"), "GPL-2.0-only"),
+        (("lgpl-grant-2.1-later", "gpl-hope"), "LGPL-2.1-or-later"),
+        (("agpl-grant-3-later", "gpl-hope"), "AGPL-3.0-or-later"),
+        (("gpl-3-title", "gpl-grant-3-later", "gpl-hope"), "GPL-3.0-only"),
+        (("cc0-waiver",), "CC0-1.0"),
+        (("unlicense-domain",), "Unlicense"),
+        (("epl-2-terms",), "EPL-2.0"),
+    ],
+)
+def test_licences_with_names_filled_in(text, licence):
+    # The organisation is made up for the test.
+    said = "\n".join(re.sub(r"\{.*?\}", "the Example Works Inc.", licences.SENTENCES[name]) for name in text)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [said.replace("http:", "https:")]})
+    (found,) = licences._recognise([batch])
+    assert found.to_pydict() == {"doc_id": [1], "sentences": [list(text)], "licences": [[licence]]}
+
+
+def test_named_organisation_in_the_endorsement_clause():
+    said = licences.SENTENCES
+    clause = (
+        "Neither the name of Example Works, Inc. nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    text = "\n".join([said["bsd-grant"], said["bsd-source"], said["bsd-binary"], clause])
+    (found,) = licences._recognise([pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})])
+    assert found.column("licences").to_pylist() == [["BSD-3-Clause"]]
+
+
 def test_texts_without_common_words_are_unlike_their_language(spark):
     common = quality_rules.COMMON_WORDS[:6]
     usual = [" ".join(w for pair in zip(prose(i, 120).split(), common * 20) for w in pair) for i in range(20)]
