@@ -2,8 +2,8 @@
 
 One classifier sees the content of a text (its byte trigrams), the other what is known about
 the page (language, source, length and layout).  Both start from labelled documents.  Over a
-few rounds each labels the unlabelled documents that it is sure of, and the other learns from
-them.  Each view is then calibrated on labelled documents kept aside, and a document's score
+few rounds each labels all the unlabelled documents that it is sure of, and the other learns
+from the sums of their features, which are added up where the documents are.  Each view is then calibrated on labelled documents kept aside, and a document's score
 combines both.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,13 @@ from earshot.llm.training_rows import labelled_sample
 from earshot.llm.words import NOT_SPACE, Words, mix, text_blocks, utf8
 from earshot.sources.tables import read_table
 
-# Documents that the classifiers are fitted on: labelled ones, and unlabelled ones to exchange.
-LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 3_000, 2_000
+# Labelled documents that the classifiers are fitted on; all others count as unlabelled.
+LABELLED_DOCUMENTS = 3_000
 ROUNDS = 3
+# Unlabelled documents are summed up by class and by kind, a hash of language and source.
+KINDS = 8
+# Sums are sent in slices of so many features.
+SLICE = 1 << 12
 # A view passes on the documents that it gives at least this probability of one class.
 CONFIDENT = 0.95
 # Documents with a lower probability of being good are rejected.
@@ -77,18 +82,19 @@ def _page(block: pa.RecordBatch) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both views of the training documents, small enough to be gathered."""
+    """Both views of the labelled documents, small enough to be gathered."""
     for block in text_blocks(batches):
         buckets, bounds = _trigrams(block.column("text"))
         found = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(bounds, bounds[1:])]
         yield pa.RecordBatch.from_arrays(
             [
+                block.column("doc_id"),
                 block.column("label"),
                 pa.array([ids.astype(np.int32) for ids, _ in found], pa.list_(pa.int32())),
                 pa.array([(n / max(1, n.sum())).astype(np.float32) for _, n in found], pa.list_(pa.float32())),
                 pa.array(list(_page(block)), pa.list_(pa.float64())),
             ],
-            names=["label", "trigrams", "shares", "page"],
+            names=["doc_id", "label", "trigrams", "shares", "page"],
         )
 
 
@@ -124,37 +130,107 @@ def _calibrate(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(view.weights[0]) / 10, view.offset
 
 
-def co_train(labels: np.ndarray, content: list, page: np.ndarray) -> list[tuple[np.ndarray, float, float, float]]:
-    """Fits both views; ``labels`` is NaN for unlabelled rows.
+def _odds(block: pa.RecordBatch, content: tuple, page: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Trigram buckets, the texts' bounds and lengths, page data, and the log-odds of both views."""
+    buckets, bounds = _trigrams(block.column("text"))
+    total = np.append(0, np.cumsum(content[0][buckets]))
+    lengths, data = np.maximum(1, np.diff(bounds)), _page(block)
+    return buckets, bounds, lengths, data, [(total[bounds[1:]] - total[bounds[:-1]]) / lengths + content[1], data @ page[0] + page[1]]
 
-    Returns for each view its weights and offset and the slope and offset of its calibration.
+
+def _teacher(shared) -> Callable:
+    """Sums the features of the unlabelled documents that the other view is sure of."""
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content, page, fitted = shared.value
+        width, groups = 1 << _TRIGRAM_BITS, 2 * KINDS
+        sums = [np.zeros((groups, width)), np.zeros((groups, _LAYOUT + 2 * _PLACES))]
+        counts = np.zeros((2, groups), np.int64)
+        for block in text_blocks(batches):
+            buckets, bounds, lengths, data, odds = _odds(block, content, page)
+            free = ~pc.fill_null(pc.is_in(block.column("doc_id"), fitted), False).to_numpy(zero_copy_only=False)
+            kind = (block.column("lang").to_numpy() * 31 + block.column("source").to_numpy()) % KINDS
+            for view, other in enumerate(reversed(odds)):
+                sure = free & (np.abs(other) >= np.log(CONFIDENT / (1 - CONFIDENT)))
+                group = kind + KINDS * (other > 0)
+                counts[view] += np.bincount(group[sure], minlength=groups)
+                if view:
+                    np.add.at(sums[1], group[sure], data[sure])
+                else:
+                    sizes = np.diff(bounds)
+                    inside = np.repeat(sure, sizes)
+                    cells = np.repeat(group * width, sizes)[inside] + buckets[inside]
+                    sums[0] += np.bincount(cells, np.repeat(1 / lengths, sizes)[inside], groups * width).reshape(groups, width)
+        for view, group in zip(*np.nonzero(counts)):
+            values = sums[view][group].astype(np.float32)
+            parts = [values[at : at + SLICE] for at in range(0, len(values), SLICE)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "view": pa.array([view] * len(parts), pa.int32()),
+                    "group": pa.array([group] * len(parts), pa.int32()),
+                    "slice": pa.array(range(len(parts)), pa.int32()),
+                    "n": pa.array([counts[view, group]] * len(parts), pa.int64()),
+                    "total": pa.array(parts, pa.list_(pa.float32())),
+                }
+            )
+
+    return teach
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """One row with the sums of rows of equal ``view``, ``group`` and ``slice``."""
+    totals = rows["total"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).sum(axis=0, dtype=float)
+    first = rows.select(["view", "group", "slice"]).slice(0, 1)
+    first = first.append_column("n", pa.array([pc.sum(rows["n"]).as_py()], pa.int64()))
+    return first.append_column("total", pa.array([totals.astype(np.float32)], pa.list_(pa.float32())))
+
+
+def _exchange(texts: DataFrame, views: list[_View], fitted: pa.Array) -> list[list[tuple[int, int, np.ndarray]]]:
+    """For each view the classes, numbers and mean features of what the other one is sure of."""
+    shared = texts.sparkSession.sparkContext.broadcast((*((v.weights, v.offset) for v in views), fitted))
+    schema = "view int, group int, slice int, n long, total array<float>"
+    sums = texts.mapInArrow(_teacher(shared), schema).groupBy("view", "group", "slice").applyInArrow(_add_up, schema)
+    sums = sums.toArrow().to_pandas().sort_values(["view", "group", "slice"])
+    found: list[list[tuple[int, int, np.ndarray]]] = [[], []]
+    for (view, group), rows in sums.groupby(["view", "group"]):
+        n = int(rows["n"].iloc[0])
+        found[view].append((int(group >= KINDS), n, np.concatenate(rows["total"].tolist()).astype(float) / n))
+    return found
+
+
+def co_train(labels: np.ndarray, content: list, page: np.ndarray, exchange: Callable) -> list[tuple[np.ndarray, float, float, float]]:
+    """Fits both views on labelled rows and on what ``exchange`` makes of the unlabelled ones.
+
+    ``exchange`` takes both views and returns for each the classes, numbers and mean features of
+    groups of documents.  All groups together weigh as much as that many labelled rows, but no
+    more than all labelled rows do, so that guesses never outweigh what is known.  Returns for
+    each view its weights and offset and the slope and offset of its calibration.
     """
-    views = [_View(content, 1 << _TRIGRAM_BITS), _View([(np.arange(page.shape[1]), x) for x in page], page.shape[1])]
-    labelled = np.flatnonzero(~np.isnan(labels))
-    aside, taught = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    known = [np.isin(np.arange(len(labels)), taught) for _ in views]
-    targets = [np.where(k, labels, 0) for k in known]
-    free = np.isnan(labels)
-    for turn in range(ROUNDS + 1):
-        for view, target, mine in zip(views, targets, known):
-            view.fit(target, mine.astype(float))
-        if turn < ROUNDS:
-            chances = [1 / (1 + np.exp(-view.odds())) for view in views]
-            for i, chance in enumerate(reversed(chances)):
-                sure = free & (np.maximum(chance, 1 - chance) >= CONFIDENT)
-                targets[i] = np.where(sure, (chance > 0.5).astype(float), targets[i])
-                known[i] = known[i] | sure
+    rows = [content, [(np.arange(page.shape[1]), x) for x in page]]
+    views = [_View(rows[0], 1 << _TRIGRAM_BITS), _View(rows[1], page.shape[1])]
+    taught = np.arange(len(labels)) % 5 != 0
+    for view in views:
+        view.fit(labels, taught.astype(float))
+    for _ in range(ROUNDS):
+        for i, groups in enumerate(exchange(views)):
+            means = [(np.flatnonzero(mean), mean[np.flatnonzero(mean)]) for _, _, mean in groups]
+            sizes = np.array([n for _, n, _ in groups], float)
+            sizes *= min(1, taught.sum() / max(1, sizes.sum()))
+            view = _View([*rows[i], *means], views[i].width)
+            view.weights, view.offset = views[i].weights, views[i].offset
+            view.fit(np.append(labels, [label for label, _, _ in groups]), np.append(taught, sizes))
+            views[i] = view
+    aside = np.flatnonzero(~taught)
     return [(v.weights, v.offset, *_calibrate(v.odds()[aside], labels[aside])) for v in views]
 
 
 def _scorer(model) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (text, text_offset, *text_scale), (page, page_offset, *page_scale) = model.value
+        content, page = model.value
+        scales = [content[2:], page[2:]]
         for block in text_blocks(batches):
-            buckets, bounds = _trigrams(block.column("text"))
-            total = np.append(0, np.cumsum(text[buckets]))
-            content = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds)) + text_offset
-            odds = [content * text_scale[0] + text_scale[1], (_page(block) @ page + page_offset) * page_scale[0] + page_scale[1]]
+            *_, odds = _odds(block, content, page)
+            odds = [x * slope + offset for x, (slope, offset) in zip(odds, scales)]
             chances = [1 / (1 + np.exp(-x)) for x in (*odds, (odds[0] + odds[1]) / 2)]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("version"), *map(pa.array, chances)],
@@ -176,16 +252,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     place = [F.pmod(F.xxhash64(c), F.lit(_PLACES)).cast("int").alias(c) for c in ("lang", "source")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"), *place)
     labelled = labelled_sample(texts, labels, "quality", LABELLED_DOCUMENTS)
-    others = texts.join(labels.select("doc_id"), "doc_id", "left_anti").select("doc_id").where("doc_id is not null")
-    others = others.orderBy(F.xxhash64("doc_id")).limit(UNLABELLED_DOCUMENTS)
-    free = texts.join(F.broadcast(others), "doc_id").withColumn("label", F.lit(None).cast("int"))
-    schema = "label int, trigrams array<int>, shares array<float>, page array<double>"
-    rows = labelled.unionByName(free).mapInArrow(_features, schema).toArrow().to_pandas()
+    schema = "doc_id long, label int, trigrams array<int>, shares array<float>, page array<double>"
+    rows = labelled.mapInArrow(_features, schema).toArrow()
+    fitted, rows = rows["doc_id"].combine_chunks(), rows.to_pandas()
     marks = rows["label"].to_numpy(float)
-    if len(set(marks[~np.isnan(marks)])) < 2:
+    if len(set(marks)) < 2:
         one = F.lit(1.0)
         return texts.select("doc_id", "version", one.alias("content_score"), one.alias("page_score"), one.alias("score"))
-    model = co_train(marks, list(zip(rows["trigrams"], rows["shares"])), np.stack(rows["page"].to_numpy()))
+    content = list(zip(rows["trigrams"], rows["shares"]))
+    model = co_train(marks, content, np.stack(rows["page"].to_numpy()), lambda views: _exchange(texts, views, fitted))
     return texts.mapInArrow(
         _scorer(docs.sparkSession.sparkContext.broadcast(model)),
         "doc_id long, version long, content_score double, page_score double, score double",

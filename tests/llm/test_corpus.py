@@ -244,6 +244,22 @@ def test_classifiers_on_labelled_documents(spark, sf001, job, column):
     assert scores.loc[scores["label"] == 1, "score"].mean() > scores.loc[scores["label"] == 0, "score"].mean() + 0.3
 
 
+def test_all_unlabelled_documents_teach(spark):
+    # Made-up pages whose source tells their quality.  New words stand only in unlabelled pages
+    # that come last by the hash of their ids.
+    ids = [r.id for r in spark.range(3_000).orderBy(F.xxhash64("id")).collect()]
+    old, new = (WORDS[:30], WORDS[30:60]), (WORDS[-60:-30], WORDS[-30:])
+    rows = []
+    for place, i in enumerate(ids):
+        words = random.Random(i).choices((new if place >= 2_600 else old)[i % 2], k=30)
+        rows.append((i, " ".join(words), "en", ("spam", "books")[i % 2]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in ids[:300]], "doc_id long, quality int")
+    scores = {r.doc_id: r.content_score for r in quality_classifier.quality_scores(docs, labels).collect()}
+    bad, good = (np.mean([scores[i] for i in ids[2_600:] if i % 2 == label]) for label in (0, 1))
+    assert good > bad + 0.2
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
