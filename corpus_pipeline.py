@@ -39,8 +39,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Turns every text into piece ids."""
-    return pieces.encode_documents(docs)
+    """Turns every text into piece ids, with the digest of the text that they decode to."""
+    decoded = pieces.decode_documents(pieces.encode_documents(docs))
+    return decoded.select("doc_id", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
 
 
 STAGES = [
@@ -53,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Applies all stages to the documents under ``root``; returns ``doc_id`` and ``ids``."""
+    """Applies all stages to the documents under ``root``; returns ``doc_id``, ``ids`` and ``text_sha256``."""
     docs = read_table(spark, root, "documents")
     folder = f"{work_root(spark)}/corpus-pipeline/{uuid4().hex}"
     for name, stage in STAGES:
