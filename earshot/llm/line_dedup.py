@@ -23,8 +23,8 @@ from earshot.sources.tables import read_table
 # Shorter lines, such as numbers and single words, repeat only when they are equal.
 MIN_CHARS = 20
 
-# Documents with lines to compare that are sent to all tasks; beyond it, texts are shuffled.
-BROADCAST_DOCUMENTS = 200_000
+# Numbers of lines to compare that are sent to all tasks; beyond it, texts are shuffled.
+BROADCAST_LINES = 500_000
 
 _HALVES = ["half_1", "half_2", "half_3", "half_4"]
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -110,6 +110,12 @@ def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 size += len(keys[-1])
 
 
+def _broadcast_if_small(near: DataFrame) -> DataFrame:
+    """Marks a table of documents and their ``ways`` for broadcast if few lines are listed in all."""
+    listed = near.agg(F.coalesce(F.sum(F.size("ways")), F.lit(0))).first()[0]
+    return F.broadcast(near) if listed <= BROADCAST_LINES else near
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``docs`` that repeat an earlier line.
 
@@ -139,9 +145,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     common = common.where("n > 1 and most = longer").select("half", "longer")
     way = F.struct("line_no", (F.col("which") % 2 == 1).alias("at_end"), (F.col("chars") < F.col("longer")).alias("gap"))
     near = halves.join(common, ["half", "longer"]).groupBy("doc_id", "version").agg(F.collect_set(way).alias("ways"))
-    near = near.checkpoint()
-    if near.count() <= BROADCAST_DOCUMENTS:
-        near = F.broadcast(near)
+    near = _broadcast_if_small(near.checkpoint())
     near = texts.join(near, ["doc_id", "version"]).withColumn("split", F.split("text", "\n"))
     near = near.select("doc_id", "version", "split", F.inline("ways"))
     near = materialize(near.select(place, "at_end", "gap", F.element_at("split", F.col("line_no") + 1).alias("line")))

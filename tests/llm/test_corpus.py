@@ -101,6 +101,14 @@ def test_lines_within_one_edit_of_an_earlier_line_go(spark):
     assert texts == {1: rows[0][1], 2: "\nshirt", 3: "", 4: rows[3][1], 5: None, None: line}
 
 
+def test_one_document_with_many_similar_lines_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 4)
+    for lines, hinted in ((4, True), (5, False)):
+        near = spark.range(1).select("id", F.sequence(F.lit(1), F.lit(lines)).alias("ways"))
+        plan = line_dedup._broadcast_if_small(near)._jdf.queryExecution().logical().toString()
+        assert ("broadcast" in plan) == hinted
+
+
 @pytest.mark.parametrize("block", [500, 2])
 def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
