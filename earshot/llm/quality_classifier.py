@@ -224,59 +224,93 @@ def co_train(labels: np.ndarray, content: list, page: np.ndarray, exchange: Call
     return [(v.weights, v.offset, *_calibrate(v.odds()[aside], labels[aside])) for v in views]
 
 
-def _scorer(model) -> Callable:
+def _chances(block: pa.RecordBatch, model: list) -> list[np.ndarray]:
+    """Probability of being good by content, by page data and by both."""
+    content, page = model
+    *_, odds = _odds(block, content, page)
+    odds = [x * slope + offset for x, (*_, slope, offset) in zip(odds, (content, page))]
+    return [1 / (1 + np.exp(-x)) for x in (*odds, (odds[0] + odds[1]) / 2)]
+
+
+def _scorer(shared) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, page = model.value
-        scales = [content[2:], page[2:]]
         for block in text_blocks(batches):
-            *_, odds = _odds(block, content, page)
-            odds = [x * slope + offset for x, (slope, offset) in zip(odds, scales)]
-            chances = [1 / (1 + np.exp(-x)) for x in (*odds, (odds[0] + odds[1]) / 2)]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("version"), *map(pa.array, chances)],
-                names=["doc_id", "version", "content_score", "page_score", "score"],
+                [block.column("doc_id"), *map(pa.array, _chances(block, shared.value))],
+                names=["doc_id", "content_score", "page_score", "score"],
             )
 
     return score
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Probability that each document is good.
+def _sieve(shared) -> Callable:
+    """Passes on the rows that are not more likely bad than good."""
 
-    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and
-    ``quality`` (1: good).  Returns ``doc_id``, ``version`` (hash of the text), the score of
-    either view and the combined ``score``, one row per row of ``docs``.  Null fields count as
-    a language or source of their own, a null text as an empty one.  Without labels of both
-    classes nothing can be learnt and all scores are 1.
-    """
-    place = [F.pmod(F.xxhash64(c), F.lit(_PLACES)).cast("int").alias(c) for c in ("lang", "source")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"), *place)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("row")
+                scored = pa.RecordBatch.from_arrays(
+                    [rows.field("text"), batch.column("lang"), batch.column("source")], names=["text", "lang", "source"]
+                )
+                scores = np.concatenate([_chances(block, shared.value)[-1] for block in text_blocks([scored])])
+                yield pa.RecordBatch.from_struct_array(rows).filter(pa.array(scores >= THRESHOLD))
+
+    return keep
+
+
+def _marks() -> list:
+    """Codes of the two columns that tell where a page comes from."""
+    return [F.pmod(F.xxhash64(c), F.lit(_PLACES)).cast("int").alias(c) for c in ("lang", "source")]
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *_marks())
+
+
+def _trained(texts: DataFrame, labels: DataFrame) -> list | None:
+    """Both calibrated classifiers, or none when labels of a class are missing."""
     labelled = labelled_sample(texts, labels, "quality", LABELLED_DOCUMENTS)
     schema = "doc_id long, label int, trigrams array<int>, shares array<float>, page array<double>"
     rows = labelled.mapInArrow(_features, schema).toArrow()
     fitted, rows = rows["doc_id"].combine_chunks(), rows.to_pandas()
     marks = rows["label"].to_numpy(float)
     if len(set(marks)) < 2:
-        one = F.lit(1.0)
-        return texts.select("doc_id", "version", one.alias("content_score"), one.alias("page_score"), one.alias("score"))
+        return None
     content = list(zip(rows["trigrams"], rows["shares"]))
-    model = co_train(marks, content, np.stack(rows["page"].to_numpy()), lambda views: _exchange(texts, views, fitted))
-    return texts.mapInArrow(
-        _scorer(docs.sparkSession.sparkContext.broadcast(model)),
-        "doc_id long, version long, content_score double, page_score double, score double",
-    )
+    return co_train(marks, content, np.stack(rows["page"].to_numpy()), lambda views: _exchange(texts, views, fitted))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Probability that each document is good.
+
+    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and
+    ``quality`` (1: good).  Returns ``doc_id``, the score of either view and the combined
+    ``score``, one row per row of ``docs``.  Null fields count as a language or source of their
+    own, a null text as an empty one.  Without labels of both classes nothing can be learnt and
+    all scores are 1.
+    """
+    texts = _texts(docs)
+    model = _trained(texts, labels)
+    if model is None:
+        return texts.select("doc_id", *(F.lit(1.0).alias(c) for c in ("content_score", "page_score", "score")))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return texts.mapInArrow(_scorer(shared), "doc_id long, content_score double, page_score double, score double")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that are more likely bad than good; rows without an id stay."""
-    bad = quality_scores(docs, labels).where(F.col("score") < THRESHOLD).select(
-        F.col("doc_id").alias("bad_id"), F.col("version").alias("bad_version")
-    )
-    same = (docs["doc_id"].cast("long") == bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_version"])
-    return docs.join(bad, same, "left_anti")
+    """The rows of ``docs`` that ``quality_scores`` doesn't find more likely bad than good.
+
+    Documents are scored and sorted out in the same pass; all their columns stay as they are.
+    """
+    model = _trained(_texts(docs), labels)
+    if model is None:
+        return docs
+    rows = docs.select(F.struct("*").alias("row"), *_marks())
+    return rows.mapInArrow(_sieve(docs.sparkSession.sparkContext.broadcast(model)), docs.schema)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality scores of every document and whether it is kept."""
     scores = quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return scores.drop("version").withColumn("kept", F.col("score") >= THRESHOLD)
+    return scores.withColumn("kept", F.col("score") >= THRESHOLD)
