@@ -57,7 +57,13 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Applies all stages to the documents under ``root``; returns ``doc_id``, ``ids`` and ``text_sha256``."""
     docs = read_table(spark, root, "documents")
     folder = f"{work_root(spark)}/corpus-pipeline/{uuid4().hex}"
+    context, before = spark.sparkContext, None
     for name, stage in STAGES:
         stage(spark, docs, root).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            # Nothing reads the stage before any more, so at most two copies of the corpus exist.
+            done = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/{before}")
+            done.getFileSystem(context._jsc.hadoopConfiguration()).delete(done, True)
+        before = name
     return docs
