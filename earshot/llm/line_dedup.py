@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.words import BYTE_VALUES, NOT_SPACE, byte_runs, mix, run_hashes, text_blocks, utf8
@@ -146,9 +146,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     way = F.struct("line_no", (F.col("which") % 2 == 1).alias("at_end"), (F.col("chars") < F.col("longer")).alias("gap"))
     near = halves.join(common, ["half", "longer"]).groupBy("doc_id", "version").agg(F.collect_set(way).alias("ways"))
     near = _broadcast_if_small(near.checkpoint())
-    near = texts.join(near, ["doc_id", "version"]).withColumn("split", F.split("text", "\n"))
-    near = near.select("doc_id", "version", "split", F.inline("ways"))
-    near = materialize(near.select(place, "at_end", "gap", F.element_at("split", F.col("line_no") + 1).alias("line")))
+
+    def pick(lines: Column) -> Column:
+        return F.transform("ways", lambda w: F.struct(w["line_no"], w["at_end"], w["gap"], F.get(lines, w["line_no"]).alias("line")))
+
+    # A list of one binds the lines of a text, which is thus split once and copied for none of its lines.
+    picked = F.flatten(F.transform(F.array(F.split("text", "\n")), pick))
+    near = texts.join(near, ["doc_id", "version"]).select("doc_id", "version", F.inline(picked))
+    near = materialize(near.select(place, "at_end", "gap", "line"))
     keys = near.mapInArrow(_neighbourhood, "key long, place struct<doc_id:long,line_no:int,version:long>")
     # Distinct lines with one key differ in one character, so there are no more than characters.
     same = keys.groupBy("key").agg(F.collect_set("place").alias("places")).where(F.size("places") > 1)
@@ -162,34 +167,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes the listed lines out of the texts."""
+    """Takes the lines listed in the last column out of the texts and puts their number there."""
     for batch in batches:
         texts, counts = batch.column("text").to_pylist(), []
-        for row, numbers in enumerate(batch.column("repeated_lines").to_pylist()):
+        for row, numbers in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
             counts.append(len(numbers or ()))
             if numbers:
                 gone = set(numbers)
                 texts[row] = "\n".join([x for i, x in enumerate(texts[row].split("\n")) if i not in gone])
-        columns = dict(zip(batch.schema.names, batch.columns))
+        columns = dict(zip(batch.schema.names, batch.columns[:-1]))
         columns["text"] = pa.array(texts, batch.schema.field("text").type)
         columns["n_repeated_lines"] = pa.array(counts, pa.int64())
-        del columns["repeated_lines"]
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated line left only where it comes first.
 
-    Adds ``n_repeated_lines``, the lines taken out of the text.  Null and empty texts and rows
-    without an id stay as they are; rows with equal id and text are one document.  A text whose
-    lines all go becomes empty.
+    Adds ``n_repeated_lines``, the lines taken out of the text, replacing a column of that name; all
+    other columns stay.  Null and empty texts and rows without an id stay as they are; rows with
+    equal id and text are one document.  A text whose lines all go becomes empty.
     """
-    found = repeated_lines(docs).select(
-        F.col("doc_id").alias("repeats_id"), F.col("version").alias("repeats_version"), F.col("lines").alias("repeated_lines")
-    )
-    same = (docs["doc_id"].cast("long") == found["repeats_id"]) & (F.xxhash64(docs["text"]) == found["repeats_version"])
-    joined = docs.drop("n_repeated_lines").join(found, same, "left").drop("repeats_id", "repeats_version")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("repeated_lines").schema]
+    docs, found = docs.drop("n_repeated_lines"), repeated_lines(docs)
+    same = (docs["doc_id"].cast("long") == found["doc_id"]) & (F.xxhash64(docs["text"]) == found["version"])
+    joined = docs.join(found, same, "left").select(docs["*"], found["lines"].alias("n_repeated_lines"))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
     return joined.mapInArrow(_drop_lines, ", ".join([*fields, "n_repeated_lines bigint"]))
 
 

@@ -67,8 +67,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows with about ``most`` bytes in ``text``; one row stays whole."""
+def text_blocks(batches: Iterable[pa.RecordBatch], most: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into runs of rows with about ``most`` bytes in ``text``; one row stays whole.
+
+    At the end, memory that Arrow keeps for later goes back to the system, as the worker process
+    may stay idle beside those of the next stage.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -77,6 +81,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], most: int = 1 << 19) -> Itera
             to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + most, "right")) - 1)
             yield batch.slice(row, to - row)
             row = to
+    pa.default_memory_pool().release_unused()
 
 
 def byte_runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -291,3 +291,11 @@ def test_digest_of_kept_words(spark, sf0001):
 def test_toxicity_without_one_class_is_constant():
     weights, offset = toxicity.train(pa.array(["a", "b"]), np.zeros(2))
     assert not weights.any() and offset < 0
+
+
+def test_lines_are_removed_beside_columns_of_any_name(spark):
+    rows = [(1, "a line of some length\nb", "x", 1, 2), (2, "a line of some length\nc", "y", 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines string, version int, repeated_lines int")
+    found = line_dedup.remove_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "n_repeated_lines"]
+    assert sorted(map(tuple, found.collect())) == [(*rows[0], 0), (2, "c", "y", 3, 4, 1)]
