@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,16 +169,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Takes the lines listed in the last column out of the texts and puts their number there."""
-    for batch in batches:
-        texts, counts = batch.column("text").to_pylist(), []
-        for row, numbers in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-            counts.append(len(numbers or ()))
-            if numbers:
-                gone = set(numbers)
-                texts[row] = "\n".join([x for i, x in enumerate(texts[row].split("\n")) if i not in gone])
-        columns = dict(zip(batch.schema.names, batch.columns[:-1]))
-        columns["text"] = pa.array(texts, batch.schema.field("text").type)
-        columns["n_repeated_lines"] = pa.array(counts, pa.int64())
+    for block in text_blocks(batches):
+        listed = block.column(block.num_columns - 1)
+        texts = block.column("text")
+        if listed.null_count < len(block):
+            texts = texts.to_pylist()
+            for row, numbers in enumerate(listed.to_pylist()):
+                if numbers:
+                    gone = set(numbers)
+                    texts[row] = "\n".join([x for i, x in enumerate(texts[row].split("\n")) if i not in gone])
+            texts = pa.array(texts, block.schema.field("text").type)
+        columns = dict(zip(block.schema.names, block.columns[:-1]))
+        columns["text"] = texts
+        columns["n_repeated_lines"] = pc.fill_null(pc.list_value_length(listed), 0).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
