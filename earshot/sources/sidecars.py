@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from earshot.sources.tables import read_delimited
+
 # Type tokens of the description files, lower-cased, and the Spark type each means.
 TYPE_TOKENS = {"real": "double", "numeric": "double", "string": "string"}
 
@@ -93,9 +95,14 @@ def family_schema(catalog: DataFrame, dataset: str) -> T.StructType:
     return T.StructType([T.StructField(r["column_name"], _SPARK_TYPES[r["spark_type"]]) for r in rows])
 
 
-def read_features(spark: SparkSession, path: str, catalog: DataFrame, dataset: str, header: bool = False) -> DataFrame:
-    """Reads a family's delimited parts with the schema its description gives."""
-    return spark.read.csv(path, schema=family_schema(catalog, dataset), header=header)
+def read_features(
+    spark: SparkSession, path: str, catalog: DataFrame, dataset: str, header: bool = False, malformed: str | None = None
+) -> DataFrame:
+    """Reads a family's delimited parts with the schema its description gives.
+
+    Values that aren't numbers, such as ``?``, are null.  ``malformed`` is that of ``read_delimited``.
+    """
+    return read_delimited(spark, path, family_schema(catalog, dataset), header=header, malformed=malformed)
 
 
 def rename_by_position(df: DataFrame, key: str = "track_id") -> DataFrame:

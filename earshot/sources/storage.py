@@ -56,6 +56,15 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new path under the shared folder; what is written there goes when the application ends."""
+    path = f"{work_root(spark)}/earshot-materialized/{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into a new table under the shared folder and reads it back.
 
@@ -64,9 +73,6 @@ def materialize(df: DataFrame) -> DataFrame:
     call writes a new folder, so concurrent jobs never share one; it is deleted
     when the application ends.
     """
-    path = f"{work_root(df.sparkSession)}/earshot-materialized/{uuid.uuid4().hex}"
-    context = df.sparkSession.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    path = temporary_folder(df.sparkSession)
     df.write.parquet(path)
-    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)
