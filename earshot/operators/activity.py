@@ -7,7 +7,6 @@ row per input partition to the shuffle, not a third of the data.
 
 from __future__ import annotations
 
-import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -127,19 +126,33 @@ def describe_measures(df: DataFrame, measures, labels: dict | None = None) -> Da
     return row.select(F.inline(F.array(*structs)))
 
 
-def approx_quantiles(df: DataFrame, col: str, probs=(0.0, 0.25, 0.5, 0.75, 1.0), error: float = 0.05) -> DataFrame:
-    """Approximate quantiles of the non-null values of ``col``, one row per probability.
+QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
+# Size of a quantile sketch.  Ranks are then off by about 0.4 % of the rows.
+SKETCH_SIZE = 800
 
-    ``percentile_approx`` keeps a bounded sketch per partition, so the cost does
-    not grow with the data beyond the scan.  Its accuracy is set ten times
-    tighter than ``error``, well inside the requested rank bound.
+
+def quantile_sketches(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row with a quantile sketch of the non-null values of each whole-number column.
+
+    Sketches can be stored, and ``merge_sketches`` makes one of many, so new data need no second
+    look at the old.
     """
-    accuracy = int(math.ceil(10.0 / error))
-    q = df.agg(F.percentile_approx(F.col(col).cast("double"), list(probs), accuracy).alias("q"))
-    grid = F.array(*[F.lit(float(p)) for p in probs])
-    return q.select(F.posexplode(grid).alias("_i", "p"), "q").select(
-        "p", F.get(F.col("q"), F.col("_i")).cast("double").alias("value")
-    )
+    return df.agg(*(F.kll_sketch_agg_bigint(F.col(c).cast("bigint"), SKETCH_SIZE).alias(c) for c in columns))
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row with the sketches of all rows' data together."""
+    return sketches.agg(*(F.kll_merge_agg_bigint(c, SKETCH_SIZE).alias(c) for c in sketches.columns))
+
+
+def approx_quantiles(sketches: DataFrame, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
+    """``measure``, ``p`` and ``value``: quantiles from one row of sketches; null where there were no values."""
+    rows = []
+    for c in sketches.columns:
+        for p in probs:
+            value = F.when(F.kll_sketch_get_n_bigint(c) > 0, F.kll_sketch_get_quantile_bigint(c, F.lit(p)))
+            rows.append(F.struct(F.lit(c).alias("measure"), F.lit(float(p)).alias("p"), value.cast("double").alias("value")))
+    return sketches.select(F.inline(F.array(*rows)))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 300) -> DataFrame:

@@ -34,18 +34,25 @@ def remove_blocked(df: DataFrame, blocked: DataFrame, key: str) -> DataFrame:
     return filter_by_keys(df, blocked, key, keep=False).select(*df.columns)
 
 
-def cleaning_counts(listens: DataFrame, mismatches: DataFrame, accepted: DataFrame, unresolved: DataFrame) -> DataFrame:
+def cleaning_counts(
+    listens: DataFrame, mismatches: DataFrame, accepted: DataFrame, unresolved: DataFrame, cleaned: DataFrame | None = None
+) -> DataFrame:
     """Row counts at each cleaning stage, one row per stage.
 
-    Listens are scanned once: the blocked flag is attached by a key-set join and
-    both the input and output counts come from one aggregate.
+    With ``cleaned``, the written result, both counts of listens come from the files' own row
+    counts and no listens are read.  Otherwise they are scanned once: the blocked flag is attached
+    by a key-set join and both counts come from one aggregate.
     """
-    blocked = blocked_songs(unresolved)
-    flagged = flag_keys(listens.select("song_id"), blocked, "song_id", "_blocked")
-    listens_counts = flagged.agg(
-        F.count(F.lit(1)).alias("listens_in"),
-        F.count_if(~F.col("_blocked")).alias("listens_out"),
-    )
+    if cleaned is None:
+        flagged = flag_keys(listens.select("song_id"), blocked_songs(unresolved), "song_id", "_blocked")
+        listens_counts = flagged.agg(
+            F.count(F.lit(1)).alias("listens_in"),
+            F.count_if(~F.col("_blocked")).alias("listens_out"),
+        )
+    else:
+        counts = [(listens.count(), cleaned.count())]
+        listens_counts = listens.sparkSession.createDataFrame(counts, "listens_in bigint, listens_out bigint")
+
     def stage(name, df, measure):
         return df.agg(measure.alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
 

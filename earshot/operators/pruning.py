@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.activity import song_stats, user_stats
 from earshot.operators.joins import filter_by_keys
 from earshot.operators.ordering import exact_quantile
+from earshot.sources.storage import materialize
 
 
 def low_activity(stats: DataFrame, below) -> DataFrame:
@@ -66,3 +67,27 @@ def limit_by_support(listens: DataFrame, user_above: int = 34, song_above: int =
         .select("song_id")
     )
     return filter_by_keys(step1, songs, "song_id", keep=True).select(*listens.columns)
+
+
+def support_core(listens: DataFrame, user_above: int = 34, song_above: int = 5) -> DataFrame:
+    """The largest part of ``listens`` in which every listener has more than ``user_above`` rows and
+    every song more than ``song_above``, both counted within that part.
+
+    Light listeners and rare songs are peeled off until none are left, as each removal may push
+    others below their limit.  The peeling works on row counts per listener and song, which are
+    written after every round, so a round reads only what the one before has kept.  Rows without
+    an id are left out.
+    """
+    pairs = listens.where("user_id IS NOT NULL AND song_id IS NOT NULL").groupBy("user_id", "song_id")
+    pairs = materialize(pairs.agg(F.count(F.lit(1)).alias("rows")))
+    left, before = pairs.count(), -1
+    while left != before:
+        for key, above in (("user_id", user_above), ("song_id", song_above)):
+            enough = pairs.groupBy(key).agg(F.sum("rows").alias("n")).where(F.col("n") > above).select(key)
+            pairs = pairs.join(enough, key, "left_semi")
+        pairs = materialize(pairs)
+        left, before = pairs.count(), left
+    # All rows between the listeners and songs that are left belong to the result.
+    for key in ("user_id", "song_id"):
+        listens = filter_by_keys(listens, pairs, key, keep=True)
+    return listens.select("user_id", "song_id", *(c for c in listens.columns if c not in ("user_id", "song_id")))

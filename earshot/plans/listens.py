@@ -54,20 +54,21 @@ def clean_listens(spark: SparkSession, root: str) -> DataFrame:
     table; the row counts before and after are written beside it.
     """
     cleaned = write_table(common.clean_listens(spark, root), table_path(spark, "clean_listens", root))
-    write_table(cleaning_stage_counts(spark, root), table_path(spark, "clean_listens_counts", root))
+    write_table(cleaning_stage_counts(spark, root, cleaned), table_path(spark, "clean_listens_counts", root))
     return cleaned
 
 
 CLEAN_LISTENS_SQL = f"WITH {CLEAN_CTES} SELECT * FROM clean"
 
 
-def cleaning_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts at each stage of listens cleaning."""
+def cleaning_stage_counts(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Row counts at each stage of listens cleaning; ``cleaned`` is the written result, if there is one."""
     return cleaning.cleaning_counts(
         common.listens(spark, root),
         common.mismatches(spark, root),
         common.accepted(spark, root),
         common.unresolved(spark, root),
+        cleaned,
     )
 
 
@@ -183,28 +184,15 @@ UNION ALL {_describe_sql('song', 'song_stats', 'play_count')}
 """
 
 
-def activity_quantiles_approx(spark: SparkSession, root: str, error: float = 0.05) -> DataFrame:
-    """Approximate min, quartiles and max of listener and song activity."""
+def activity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate min, quartiles and max of listener and song activity, from one sketch per measure."""
     clean = common.clean_listens(spark, root)
-    users, songs = activity.user_stats(clean), activity.song_stats(clean)
-    parts = [
-        activity.approx_quantiles(users, "song_count", error=error).select(
-            F.lit("user").alias("entity"), F.lit("song_count").alias("measure"), "p", "value"
-        ),
-        activity.approx_quantiles(users, "play_count", error=error).select(
-            F.lit("user").alias("entity"), F.lit("play_count").alias("measure"), "p", "value"
-        ),
-        activity.approx_quantiles(songs, "user_count", error=error).select(
-            F.lit("song").alias("entity"), F.lit("user_count").alias("measure"), "p", "value"
-        ),
-        activity.approx_quantiles(songs, "play_count", error=error).select(
-            F.lit("song").alias("entity"), F.lit("play_count").alias("measure"), "p", "value"
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    series = (("user", activity.user_stats(clean), "song_count"), ("song", activity.song_stats(clean), "user_count"))
+    users, songs = (
+        activity.approx_quantiles(activity.quantile_sketches(stats, [count, "play_count"])).select(F.lit(entity).alias("entity"), "*")
+        for entity, stats, count in series
+    )
+    return users.unionByName(songs)
 
 
 def activity_first_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -536,6 +524,12 @@ def support_pruned(spark: SparkSession, root: str, user_above: int = 34, song_ab
     return pruning.limit_by_support(common.clean_listens(spark, root), user_above, song_above)
 
 
+def support_core_listens(spark: SparkSession, root: str, user_above: int = 34, song_above: int = 5) -> DataFrame:
+    """Prunes light listeners and rare songs until all that remain have enough rows among themselves."""
+    core = pruning.support_core(common.clean_listens(spark, root), user_above, song_above)
+    return write_table(core, table_path(spark, "support_core_listens", root))
+
+
 SUPPORT_CTES = """
 support_users AS (SELECT user_id FROM clean GROUP BY user_id HAVING count(*) > 34),
 step1 AS (SELECT * FROM clean c WHERE EXISTS (SELECT 1 FROM support_users u WHERE u.user_id = c.user_id)),

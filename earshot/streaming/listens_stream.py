@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from earshot.operators import cleaning
 from earshot.plans import common
@@ -29,14 +30,18 @@ from earshot.sources.tables import LISTENS_SCHEMA
 
 
 def read_listens_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, file_name: str | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    file_name: str | None = None,
+    schema: StructType = LISTENS_SCHEMA,
 ) -> DataFrame:
-    """Listens Parquet files under the folder ``path`` as a stream, with the declared schema.
+    """Parquet files under the folder ``path`` as a stream, with the declared ``schema``.
 
     ``file_name`` restricts the stream to files of that name (a glob), for a
     table stored as a single file beside others.
     """
-    reader = spark.readStream.schema(LISTENS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_name:
@@ -104,22 +109,28 @@ def latest_totals(spark: SparkSession, out_path: str, key: str, cols) -> DataFra
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _location(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+def job_folders(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Folders of a stream's table and of its progress."""
     # One progress folder per input folder, so streams over different inputs never share state.
     tag = hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
     base = f"{work_root(spark)}/earshot-streams/{name}-{tag}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _listens_stream(spark: SparkSession, root: str) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """The table ``<root>/<name>.parquet`` as a stream."""
     # A local table stored as one file is streamed from its folder with a name
     # filter; a table stored as a folder of parts is streamed from that folder.
-    path = f"{root.rstrip('/')}/listens.parquet"
+    path = f"{root.rstrip('/')}/{name}.parquet"
     local = path.split("://", 1)[-1] if path.startswith("file:") else path
     if "://" not in path or path.startswith("file:"):
         if os.path.isfile(local):
-            return read_listens_stream(spark, root, file_name="listens.parquet")
-    return read_listens_stream(spark, path)
+            return read_listens_stream(spark, root, file_name=f"{name}.parquet", schema=schema)
+    return read_listens_stream(spark, path, schema=schema)
+
+
+def _listens_stream(spark: SparkSession, root: str) -> DataFrame:
+    return table_stream(spark, root, "listens", LISTENS_SCHEMA)
 
 
 def _blocked(spark: SparkSession, root: str) -> DataFrame:
@@ -128,14 +139,14 @@ def _blocked(spark: SparkSession, root: str) -> DataFrame:
 
 def listens_stream_cleaning(spark: SparkSession, root: str) -> DataFrame:
     """Cleans listens as a stream into an appended table; resumes from saved progress."""
-    out, checkpoint = _location(spark, "clean_listens", root)
+    out, checkpoint = job_folders(spark, "clean_listens", root)
     run_cleaning(_listens_stream(spark, root), _blocked(spark, root), out, checkpoint)
     return spark.read.schema(LISTENS_SCHEMA).parquet(out)
 
 
 def listens_stream_song_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-song listener rows and total plays, maintained over the cleaned listens stream."""
-    out, checkpoint = _location(spark, "song_stats", root)
+    out, checkpoint = job_folders(spark, "song_stats", root)
     stream = cleaned(_listens_stream(spark, root), _blocked(spark, root))
     run_totals(running_totals_by(stream, "song_id", "user_count", "user_id"), out, checkpoint)
     return latest_totals(spark, out, "song_id", ["user_count", "play_count"])
@@ -143,7 +154,7 @@ def listens_stream_song_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def listens_stream_user_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-listener song rows and total plays, maintained over the cleaned listens stream."""
-    out, checkpoint = _location(spark, "user_stats", root)
+    out, checkpoint = job_folders(spark, "user_stats", root)
     stream = cleaned(_listens_stream(spark, root), _blocked(spark, root))
     run_totals(running_totals_by(stream, "user_id", "song_count", "song_id"), out, checkpoint)
     return latest_totals(spark, out, "user_id", ["song_count", "play_count"])
