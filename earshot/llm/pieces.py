@@ -182,7 +182,18 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
     return encoded.select("doc_id", "ids").mapInArrow(_decoder(shared), "doc_id long, ids array<int>, text string")
 
 
+def restored_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` that the ids spell, for every row of ``docs``.
+
+    Encodes and decodes in one pass, so that a task needs one worker and one copy of the vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
+    encode, decode = _encoder(shared), _decoder(shared)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, text string")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, with the digest of the text that they decode to."""
-    decoded = decode_documents(encode_documents(read_table(spark, root, "documents")))
-    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+    restored = restored_documents(read_table(spark, root, "documents"))
+    return restored.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
