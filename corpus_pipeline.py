@@ -40,8 +40,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Turns every text into piece ids, with the digest of the text that they decode to."""
-    decoded = pieces.decode_documents(pieces.encode_documents(docs))
-    return decoded.select("doc_id", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+    restored = pieces.restored_documents(docs)
+    return restored.select("doc_id", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
 
 
 STAGES = [
