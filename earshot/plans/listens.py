@@ -7,7 +7,7 @@ follows it as a ``*_SQL`` constant; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import activity, cleaning, pruning
@@ -239,6 +239,25 @@ SONG_PLAY_HISTOGRAM_SQL = _histogram_sql("song_stats")
 # -------------------------------------------------------------------- top-k
 
 
+def mismatch_review_list(spark: SparkSession, root: str) -> DataFrame:
+    """How alike both sides of each unresolved mismatch read, and the plays that cleaning loses by it.
+
+    The similarity of two texts is 1 less their edit distance, by the length of the longer one;
+    case doesn't count.  Malformed records have none.
+    """
+    records = common.unresolved(spark, root)
+    impact = cleaning.mismatch_impact(common.listens(spark, root), records).select("song_id", "removed_plays")
+
+    def alike(what: str) -> Column:
+        ours, theirs = F.lower(f"song_{what}"), F.lower(f"track_{what}")
+        longer = F.greatest(F.length(ours), F.length(theirs))
+        return F.when(longer == 0, 1.0).otherwise(1 - F.levenshtein(ours, theirs) / longer).alias(f"{what}_similarity")
+
+    return records.join(impact, "song_id", "left").select(
+        "line_no", "song_id", "track_id", alike("artist"), alike("title"), "removed_plays"
+    )
+
+
 def cleaned_top_songs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The most played songs once blocked songs are removed, with each one's listener share."""
     stats = activity.song_popularity(common.clean_listens(spark, root)).withColumn(
