@@ -1,15 +1,18 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-A token is an ASCII-lower-cased word or the end of a text.  Frequent tokens are classes of
-their own, all others fall into classes by their last two bytes.  The model predicts the next
-class: the vectors of the last tokens, weighted by position, add up to a prediction, and its
-products with the classes' output vectors give their log-odds.  A token's probability is that
-of its class times its smoothed share of the class's tokens over the whole corpus.
-
-Every task trains on all its texts with noise-contrastive estimation, starting from the same
-vectors, and the results are averaged by token count.  Scoring normalises over all classes
-with one matrix product per batch.  Counts of frequent tokens go to all tasks; those of the
-others, whose number grows with the corpus, are joined to the tokens.
+A token is an ASCII-lower-cased word or the end of a text.  Frequent tokens are items of their
+own, and more of them the larger the corpus is; all others share 64 items by their last two
+bytes.  Items, ordered by frequency, fall into equal classes, about as many as each has
+members.  The vectors of the last tokens, weighted by position, add up to a prediction; its
+products with the classes' vectors give the odds of the next class, those with its members'
+vectors the odds within it.  A token's probability is that of its item times its smoothed share
+of the item's tokens.
+
+Training texts are dealt into groups by a hash, and each group trains a model from the same
+start with noise-contrastive estimation, taking its texts in the order of their hashes, so the
+result does not depend on how Spark partitions them.  The models are averaged by token count.
+Scoring normalises both odds with one matrix product each.  Counts of tokens above a
+millionth of the corpus go to all tasks; those of the others are joined to the tokens.
 """
 
 from __future__ import annotations
@@ -26,14 +29,21 @@ from earshot.llm.words import LOWER, NOT_SPACE, Words, text_blocks
 from earshot.sources.storage import ensure_checkpoint_dir
 from earshot.sources.tables import read_table
 
-# Tokens with a class of their own, and classes of all other tokens.
-FREQUENT, ENDINGS = 192, 64
-CLASSES = FREQUENT + ENDINGS
-# Tokens whose counts are sent to all tasks.
-SHARED_COUNTS = 100_000
+ENDINGS = 64
+# A token has vectors of its own if its share of all N tokens is at least 1 / (OWN_VECTORS *
+# cube root of N), so at most that many do.
+OWN_VECTORS = 300
+# Tokens with at least this share of the corpus have their counts sent to all tasks.
+SHARED = 1e-6
+# Training groups: N^(2/3) / GROUPING, so that all their models take a steady share of the input.
+GROUPING = 20_000
+# Each vector's last number is its bias: that of a prediction is always 1.
 DIMENSIONS, CONTEXT, REACH = 16, 4, 32
-NOISE, BATCH, RATE = 24, 2_048, 0.05
-# Tokens scored at a time; their odds over all classes stay in the processor's cache.
+WIDTH = DIMENSIONS + 1
+CLASS_NOISE, ITEM_NOISE, BATCH, RATE = 24, 8, 2_048, 0.1
+# Tokens that a group learns from between two looks at its contexts.
+LEARNT = 1 << 16
+# Tokens scored at a time; their odds stay in the processor's cache.
 SCORED = 512
 
 # Hash that stands for the end of a text.
@@ -63,135 +73,242 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Counts:
-    """Counts of the most frequent tokens (sorted by hash), and the total of each class."""
+    """Counts of the frequent tokens, sorted by hash, and the items of all tokens.
+
+    ``own`` is a token's own item or -1; ``shared`` has the items of all other tokens by ending.
+    ``totals`` has the smoothed count of each item, highest first, and ``inside`` the logarithm
+    of what a token's own smoothed count is divided by (0 for tokens with an item of their own).
+    """
 
     token: np.ndarray
     count: np.ndarray
-    own_class: np.ndarray
+    own: np.ndarray
+    shared: np.ndarray
     totals: np.ndarray
+    inside: np.ndarray
+
+    @classmethod
+    def of(cls, token: np.ndarray, count: np.ndarray, frequent: np.ndarray, rest: np.ndarray) -> Counts:
+        """``frequent`` marks tokens with an own item; ``rest`` has the totals of the shared items."""
+        order = np.argsort(token)
+        token, count, frequent = token[order], count[order], frequent[order]
+        mine = np.flatnonzero(frequent)
+        totals = np.append(count[mine] + 0.0, rest)
+        # Equal totals keep the order of the hashes.
+        ranked = np.argsort(-totals, kind="stable")
+        item = np.empty(len(totals), np.int64)
+        item[ranked] = np.arange(len(totals))
+        own = np.full(len(token), -1)
+        own[mine] = item[: len(mine)]
+        inside = np.zeros(len(totals))
+        inside[item[len(mine) :]] = np.log10(rest)
+        return cls(token, count, own, item[len(mine) :], totals[ranked], inside)
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token, and its count, or -1 where only the full table has it."""
+        """Item of each token, and its count, or -1 where only the full table has it."""
         if not len(self.token):
-            return FREQUENT + endings, np.full(len(hashes), -1)
+            return self.shared[endings], np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.token, hashes), len(self.token) - 1)
         known = self.token[at] == hashes
-        own = np.where(known, self.own_class[at], -1)
-        return np.where(own >= 0, own, FREQUENT + endings), np.where(known, self.count[at], -1)
+        own = np.where(known, self.own[at], -1)
+        return np.where(own >= 0, own, self.shared[endings]), np.where(known, self.count[at], -1)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Adds each row of ``values`` to its row of ``table``; rows may repeat."""
+    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), cells.ravel(), values.astype(table.dtype, copy=False).ravel())
 
 
 class Bilinear:
-    """Input vectors, output vectors, biases, and weights of the context's positions."""
+    """One table of vectors: items as context, items and classes as predictions, position weights."""
 
     def __init__(self, totals: np.ndarray):
+        self.size = int(np.ceil(np.sqrt(len(totals))))
+        classes = -(-len(totals) // self.size)
+        items = classes * self.size
+        # The last class is filled up with items that never occur.
+        mass = np.full(items, 1e-9)
+        mass[: len(totals)] = totals
+        mass = mass.reshape(classes, self.size)
+        self.share = mass.sum(axis=1) / mass.sum()
         random = np.random.default_rng(11)
-        shape = (CLASSES, DIMENSIONS)
-        self.share = np.maximum(totals, 0.5) / np.maximum(totals, 0.5).sum()
-        self.parts = [
-            random.normal(0, 0.3, shape).astype(np.float32),
-            random.normal(0, 0.1, shape).astype(np.float32),
-            np.log(self.share).astype(np.float32),
-            np.full((CONTEXT + 1, DIMENSIONS), 0.5, np.float32),
-        ]
-        self.squares = [np.full(part.shape, 1e-8, np.float32) for part in self.parts]
-
-    def context(self, classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of the tokens before each one (-1: before the text), and the mean vector further back."""
-        place = np.arange(len(classes)) - np.repeat(starts[:-1], np.diff(starts))
-        before = np.stack([np.where(place > j, np.roll(classes, j + 1), -1) for j in range(CONTEXT)], axis=1)
-        total = np.zeros((DIMENSIONS, len(classes) + 1))
+        self.table = np.concatenate(
+            [
+                random.normal(0, 0.3, (items, WIDTH)),
+                random.normal(0, 0.1, (items + classes, WIDTH)),
+                np.full((CONTEXT + 1, WIDTH), 0.5),
+            ]
+        ).astype(np.float32)
+        self.edges = np.array([items, 2 * items, 2 * items + classes])
+        _, outputs, tops, _ = self.split(self.table)
+        outputs[:, -1] = np.log(mass / mass.sum(axis=1, keepdims=True)).ravel()
+        tops[:, -1] = np.log(self.share)
+
+    def split(self, table: np.ndarray) -> list[np.ndarray]:
+        """Views of the inputs, the items' and classes' outputs, and the position weights."""
+        return np.split(table, self.edges)
+
+    def context(self, items: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items of the tokens before each one (-1: before the text), and the mean vector further back."""
+        place = np.arange(len(items)) - np.repeat(starts[:-1], np.diff(starts))
+        before = np.stack([np.where(place > j, np.roll(items, j + 1), -1) for j in range(CONTEXT)], axis=1)
+        total = np.zeros(len(items) + 1)
         reach = np.minimum(place, REACH)
-        back = np.arange(len(classes)) - reach
-        further = np.empty((len(classes), DIMENSIONS), np.float32)
-        for i, vector in enumerate(self.parts[0].T.astype(float)):
-            np.cumsum(vector[classes], out=total[i, 1:])
-            further[:, i] = (total[i, :-1] - total[i][back]) / np.maximum(1, reach)
+        back = np.arange(len(items)) - reach
+        further = np.empty((len(items), WIDTH), np.float32)
+        for i, numbers in enumerate(self.split(self.table)[0].T.astype(float)):
+            np.cumsum(numbers[items], out=total[1:])
+            further[:, i] = (total[:-1] - total[back]) / np.maximum(1, reach)
         return before, further
 
     def predict(self, before: np.ndarray, further: np.ndarray) -> np.ndarray:
-        vectors, weights = np.vstack([self.parts[0], np.zeros(DIMENSIONS, np.float32)]), self.parts[3]
-        return sum((vectors[before[:, j]] * weights[j] for j in range(CONTEXT)), further * weights[CONTEXT])
-
-    def _climb(self, part: int, gradient: np.ndarray) -> None:
-        """Moves one part along its gradient, in steps that shrink with the gradients so far."""
-        self.squares[part] += gradient**2
-        self.parts[part] += (RATE * gradient / np.sqrt(self.squares[part])).astype(np.float32)
-
-    def learn(self, classes: np.ndarray, starts: np.ndarray, random: np.random.Generator) -> None:
-        """One pass of noise-contrastive estimation over some texts."""
-        before, further = self.context(classes, starts)
-        inputs, outputs, biases, weights = self.parts
-        expected = np.log(NOISE * self.share).astype(np.float32)
-        ones = np.zeros((BATCH, CLASSES), np.float32)
-        for at in range(0, len(classes), BATCH):
-            seen, near, far = classes[at : at + BATCH], before[at : at + BATCH], further[at : at + BATCH]
-            noise = random.choice(CLASSES, NOISE, p=self.share)
+        inputs, _, _, weights = self.split(self.table)
+        guess = further * weights[CONTEXT]
+        for j in range(CONTEXT):
+            guess += np.where(before[:, j, None] >= 0, inputs[before[:, j]], 0) * weights[j]
+        guess[:, -1] = 1
+        return guess
+
+    def learn(self, items: np.ndarray, starts: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
+        """One pass of noise-contrastive estimation over some texts.
+
+        ``squares`` sums up squared gradients; steps shrink as it grows.
+        """
+        before, further = self.context(items, starts)
+        inputs, outputs, tops, weights = self.split(self.table)
+        expected = np.log(CLASS_NOISE * self.share).astype(np.float32)
+        even = np.float32(np.log(ITEM_NOISE / self.size))
+        for at in range(0, len(items), BATCH):
+            # Tokens in the order of their classes, whose members are compared with each other.
+            mine = at + np.argsort(items[at : at + BATCH] // self.size, kind="stable")
+            seen, near, far = items[mine], before[mine], further[mine]
+            group = seen // self.size
             guess = self.predict(near, far)
-            odds = (guess * outputs[seen]).sum(axis=1) + biases[seen] - expected[seen]
-            false = guess @ outputs[noise].T + (biases[noise] - expected[noise])
-            right = (1 / (1 + np.exp(odds)))[:, None]
-            wrong = -1 / (1 + np.exp(-false))
-            toward = right * outputs[seen] + wrong @ outputs[noise]
-            rows = np.arange(len(seen))
-            ones[rows, seen] = right[:, 0]
-            change, shift = ones[: len(seen)].T @ guess, np.bincount(seen, right[:, 0], CLASSES)
-            ones[rows, seen] = 0
-            np.add.at(change, noise, wrong.T @ guess)
-            np.add.at(shift, noise, wrong.sum(axis=0))
-            moved, scale = np.zeros(inputs.size), np.empty_like(weights)
+            gradient = np.zeros_like(self.table)
+            to_inputs, to_outputs, to_tops, to_weights = self.split(gradient)
+
+            # The class against classes drawn by their share.
+            noise = random.choice(len(self.share), CLASS_NOISE, p=self.share)
+            right = 1 / (1 + np.exp((guess * tops[group]).sum(axis=1) - expected[group]))
+            wrong = -1 / (1 + np.exp(expected[noise] - guess @ tops[noise].T))
+            toward = right[:, None] * tops[group] + wrong @ tops[noise]
+            _add_rows(to_tops, group, right[:, None] * guess)
+            _add_rows(to_tops, noise, wrong.T @ guess)
+
+            # The item against evenly drawn members of its class.
+            right = 1 / (1 + np.exp((guess * outputs[seen]).sum(axis=1) - even))
+            toward += right[:, None] * outputs[seen]
+            _add_rows(to_outputs, seen, right[:, None] * guess)
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            times = np.diff(np.append(first, len(group)))
+            for member in random.integers(0, self.size, ITEM_NOISE):
+                others = group[first] * self.size + member
+                vectors = np.repeat(outputs[others], times, axis=0)
+                wrong = -1 / (1 + np.exp(even - (guess * vectors).sum(axis=1)))[:, None]
+                toward += wrong * vectors
+                to_outputs[others] += np.add.reduceat(wrong * guess, first)
+
+            toward[:, -1] = 0
             for j in range(CONTEXT):
                 known = near[:, j] >= 0
-                cells = near[known, j][:, None] * DIMENSIONS + np.arange(DIMENSIONS)
-                moved += np.bincount(cells.ravel(), (toward[known] * weights[j]).ravel(), inputs.size)
-                scale[j] = (toward[known] * inputs[near[known, j]]).sum(axis=0)
-            scale[CONTEXT] = (toward * far).sum(axis=0)
-            for part, gradient in enumerate((moved.reshape(inputs.shape), change, shift, scale)):
-                self._climb(part, gradient / len(seen))
-
-    def log_probabilities(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each token's class probability, normalised over all classes."""
-        guess = self.predict(*self.context(classes, starts))
-        found, outputs, room = np.empty(len(classes)), self.parts[1].T.copy(), np.empty((SCORED, CLASSES), np.float32)
-        for at in range(0, len(classes), SCORED):
-            mine = classes[at : at + SCORED]
-            odds = np.matmul(guess[at : at + SCORED], outputs, out=room[: len(mine)])
-            odds += self.parts[2]
-            odds -= odds.max(axis=1, keepdims=True)
-            chosen = odds[np.arange(len(mine)), mine]
-            found[at : at + SCORED] = chosen - np.log(np.exp(odds, out=odds).sum(axis=1))
+                _add_rows(to_inputs, near[known, j], toward[known] * weights[j])
+                to_weights[j] = (toward[known] * inputs[near[known, j]]).sum(axis=0)
+            to_weights[CONTEXT] = (toward * far).sum(axis=0)
+            gradient /= len(seen)
+            squares += gradient**2
+            self.table += RATE * gradient / np.sqrt(squares)
+
+    def log_probabilities(self, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each item's probability, normalised over all classes and members."""
+        guess, group = self.predict(*self.context(items, starts)), items // self.size
+        _, outputs, tops, _ = self.split(self.table)
+        found = _log_shares(guess, tops, group)
+        order = np.argsort(group, kind="stable")
+        first = np.flatnonzero(np.diff(group[order], prepend=-1))
+        for mine in np.split(order, first[1:]):
+            start = group[mine[0]] * self.size
+            found[mine] += _log_shares(guess[mine], outputs[start : start + self.size], items[mine] - start)
         return found
 
 
-def _trainer(shared) -> Callable:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, random, seen = shared.value, np.random.default_rng(5), 0
-        model = Bilinear(counts.totals)
+def _log_shares(guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of the chosen output's share among all ``outputs`` for each prediction."""
+    found = np.empty(len(chosen))
+    for at in range(0, len(chosen), SCORED):
+        mine = chosen[at : at + SCORED]
+        odds = guess[at : at + SCORED] @ outputs.T
+        odds -= odds.max(axis=1, keepdims=True)
+        picked = odds[np.arange(len(mine)), mine]
+        found[at : at + SCORED] = picked - np.log(np.exp(odds, out=odds).sum(axis=1))
+    return found
+
+
+def _coder(shared) -> Callable:
+    """The items of each text, as 32-bit numbers."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, endings, starts = _tokens(block)
-            classes, _ = counts.look_up(hashes, endings)
-            model.learn(classes, starts, random)
-            seen += len(classes)
-        if seen:
-            values = np.concatenate([part.ravel() for part in model.parts]).astype(float)
+            items = shared.value.look_up(hashes, endings)[0].astype(np.int32)
+            texts = [items[a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))],
-                names=["place", "value", "weight"],
+                [block.column("part"), block.column("place"), pa.array(texts, pa.binary())], names=["part", "place", "items"]
             )
 
+    return code
+
+
+def _training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Runs of texts of one group with ``LEARNT`` tokens or more, cut alike in batches of any size."""
+    group, texts, size = None, [], 0
+    for batch in batches:
+        for part, items in zip(batch.column("part").to_pylist(), batch.column("items")):
+            if texts and (part != group or size >= LEARNT):
+                yield group, texts
+                texts, size = [], 0
+            group = part
+            texts.append(np.frombuffer(items.as_buffer(), np.int32))
+            size += len(texts[-1])
+    if texts:
+        yield group, texts
+
+
+def _trainer(shared) -> Callable:
+    def rows(model: Bilinear, seen: int) -> pa.RecordBatch:
+        places = np.arange(len(model.table))
+        values = [pa.array(column.astype(float) * seen) for column in model.table.T]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(places), pa.array(np.full(len(places), seen)), *values],
+            names=["place", "weight", *(f"v{i}" for i in range(WIDTH))],
+        )
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, model, seen = None, None, 0
+        for part, texts in _training_runs(batches):
+            if part != group:
+                if model is not None:
+                    yield rows(model, seen)
+                group, model, seen = part, Bilinear(shared.value.totals), 0
+                squares, random = np.full(model.table.shape, 1e-8, np.float32), np.random.default_rng(part)
+            starts = np.append(0, np.cumsum([len(text) for text in texts]))
+            model.learn(np.concatenate(texts).astype(np.int64), starts, squares, random)
+            seen += int(starts[-1])
+        if model is not None:
+            yield rows(model, seen)
+
     return train
 
 
 def _scorer(shared) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, model = shared.value
-        inside = np.log10(np.maximum(counts.totals, 0.5))
-        inside[:FREQUENT] = 0
         for block in text_blocks(batches):
             hashes, endings, starts = _tokens(block)
-            classes, known = counts.look_up(hashes, endings)
+            items, known = counts.look_up(hashes, endings)
             shares = np.where(known >= 0, np.log10(np.maximum(known, 0) + 0.5), 0)
-            tokens = model.log_probabilities(classes, starts) / np.log(10) - inside[classes]
-            tokens += np.where(classes >= FREQUENT, shares, 0)
+            tokens = model.log_probabilities(items, starts) / np.log(10) - counts.inside[items]
+            tokens += np.where(np.isin(items, counts.shared), shares, 0)
             text = np.repeat(np.arange(block.num_rows), np.diff(starts))
             # Tokens that need the full table, once per text, follow the texts' own rows.
             rest = np.flatnonzero(known < 0)
@@ -218,56 +335,73 @@ def _scorer(shared) -> Callable:
     return score
 
 
-def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+def _train(training: DataFrame, known: Counts, total: int) -> Bilinear:
+    """The average of the models of all groups of ``training`` texts."""
+    spark = training.sparkSession
+    groups = int(total ** (2 / 3) / GROUPING) + 1
+    place = F.xxhash64(*training.columns)
+    dealt = training.select("text", place.alias("place"), F.pmod(place, F.lit(groups)).cast("int").alias("part"))
+    coded = dealt.mapInArrow(_coder(spark.sparkContext.broadcast(known)), "part int, place long, items binary")
+    values = [f"v{i}" for i in range(WIDTH)]
+    models = (
+        coded.repartitionById(groups, "part")
+        .sortWithinPartitions("part", "place")
+        .mapInArrow(
+            _trainer(spark.sparkContext.broadcast(known)),
+            "place long, weight long, " + ", ".join(f"{v} double" for v in values),
+        )
+    )
+    mean = models.groupBy("place").agg(*((F.sum(v) / F.sum("weight")).alias(v) for v in values)).toArrow()
+    model = Bilinear(known.totals)
+    if len(mean):
+        model.table[mean["place"].to_numpy()] = np.stack([mean[v].to_numpy() for v in values], axis=1)
+    return model
+
+
+def text_scores(docs: DataFrame, training: DataFrame, own_vectors: int = OWN_VECTORS) -> DataFrame:
     """Log10 probabilities of all texts of ``docs`` under models learnt from ``training``.
 
-    Returns ``doc_id``, ``version`` (hash of the text), ``n_tokens``, ``n_known`` (tokens that
-    training texts have), ``train_tokens``, ``base_score`` (smoothed single-token frequencies)
-    and ``score`` (the log-bilinear model).  White space separates words; a null text counts as
-    empty and has the end token alone.  Rows that repeat id and text give one row.
+    Returns one row per row of ``docs``: ``doc_id``, ``version`` (hash of the text),
+    ``n_tokens``, ``n_known`` (tokens that training texts have), ``train_tokens``, ``base_score``
+    (smoothed single-token frequencies) and ``score`` (the log-bilinear model).  White space
+    separates words; a null text counts as empty and has the end token alone.  ``training`` has
+    ``text`` and may have ``doc_id``, which deals copies of a text over all training groups.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     version = F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), version, F.coalesce("text", F.lit("")).alias("text"))
-    learnt = training.select(F.coalesce("text", F.lit("")).alias("text"))
+    ids = [c for c in training.columns if c == "doc_id"]
+    learnt = training.select(*ids, F.coalesce("text", F.lit("")).alias("text"))
 
-    counts = learnt.mapInArrow(_count, "token long, ending long, n long").groupBy("token", "ending").agg(F.sum("n").alias("n"))
-    counts = counts.checkpoint()
-    top = counts.orderBy(F.desc("n"), "token").limit(SHARED_COUNTS).toPandas()
+    counts = learnt.select("text").mapInArrow(_count, "token long, ending long, n long")
+    counts = counts.groupBy("token", "ending").agg(F.sum("n").alias("n")).checkpoint()
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    own = top["token"][:FREQUENT].tolist()
-    # Each class keeps half a count for every token in it and for one that training lacks.
-    totals = np.full(CLASSES, 0.5)
-    totals[: len(own)] = top["n"][:FREQUENT]
-    rare = counts.where(~F.col("token").isin(own)) if own else counts
-    for ending, n, kinds in rare.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        totals[FREQUENT + ending] = n + 0.5 * (kinds + 1)
-    top["own_class"] = np.where(np.arange(len(top)) < FREQUENT, np.arange(len(top)), -1)
-    top = top.sort_values("token")
-    known = Counts(*(top[c].to_numpy(np.int64) for c in ("token", "n", "own_class")), totals)
-
-    model = Bilinear(totals)
-    trained = learnt.mapInArrow(_trainer(spark.sparkContext.broadcast(known)), "place long, value double, weight long")
-    trained = trained.groupBy("place").agg(F.sum("value") / F.sum("weight")).orderBy("place").collect()
-    if trained:
-        values, at = np.array([value for _, value in trained], np.float32), 0
-        for i, part in enumerate(model.parts):
-            model.parts[i] = values[at : at + part.size].reshape(part.shape)
-            at += part.size
+    least = total ** (2 / 3) / own_vectors
+    # At most 1 / SHARED tokens, or own_vectors * cube root of all tokens, can be so frequent.
+    top = counts.where(F.col("n") >= min(least, SHARED * total)).select("token", "n").toArrow()
+    # Each shared item keeps half a count for every token in it and for one that training lacks.
+    rest = np.full(ENDINGS, 0.5)
+    for ending, n, kinds in counts.where(F.col("n") < least).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+        rest[ending] = n + 0.5 * (kinds + 1)
+    token, n = (top[c].to_numpy().astype(np.int64) for c in ("token", "n"))
+    known = Counts.of(token, n, n >= least, rest)
+    model = _train(learnt, known, total)
 
     scored = texts.mapInArrow(
         _scorer(spark.sparkContext.broadcast((known, model))),
         "doc_id long, version long, token long, times long, n_tokens long, n_known long, shares double, model double",
     )
-    rest = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    more = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     sums = scored.join(counts.select("token", "n"), "token", "left").groupBy("doc_id", "version").agg(
         F.sum(F.when(F.col("n_tokens") > 0, 1)).alias("rows"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("shares") + rest).alias("shares"),
-        F.sum(F.col("model") + rest).alias("model"),
+        F.sum(F.col("shares") + more).alias("shares"),
+        F.sum(F.col("model") + more).alias("model"),
     )
+    # Rows with equal id and text were added up; each gets its part back.
+    sums = sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
     return sums.select(
         "doc_id",
         "version",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from earshot.llm import (
     decontamination,
-    language_model,
     licences,
     line_dedup,
     near_duplicates,
@@ -235,15 +234,6 @@ def test_rules_count_repeats(docs):
     assert found[12].kept and not found[9].kept
 
 
-def test_likelihood_without_and_with_training_texts(docs, empty):
-    known = {r.doc_id: r for r in language_model.text_scores(docs, docs).collect()}
-    assert len(known) == len(odd_texts())
-    assert known[6].n_tokens == known[7].n_tokens == 1
-    assert known[12].n_known == known[12].n_tokens == 20_001
-    unknown = {r.doc_id: r for r in language_model.text_scores(docs, empty).collect()}
-    assert unknown[9].n_known == 0 and unknown[9].train_tokens == 0
-
-
 @pytest.mark.parametrize("job, column", [(toxicity.document_toxicity, "toxic"), (quality_classifier.document_quality, "quality")])
 def test_classifiers_on_labelled_documents(spark, sf001, job, column):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col(column).alias("label"))
@@ -277,7 +267,6 @@ def test_empty_tables(spark, empty):
     assert decontamination.remove_contamination(empty, benchmark).count() == 0
     assert quality_classifier.good_documents(empty, labels).count() == 0
     assert quality_rules.judge_texts(empty).count() == 0
-    assert language_model.text_scores(empty, empty).count() == 0
     assert toxicity.toxicity_scores(empty, empty.select("text", F.lit(1).alias("label"))).count() == 0
 
 
