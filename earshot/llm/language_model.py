@@ -43,8 +43,9 @@ WIDTH = DIMENSIONS + 1
 CLASS_NOISE, ITEM_NOISE, BATCH, RATE = 24, 8, 2_048, 0.1
 # Tokens that a group learns from between two looks at its contexts.
 LEARNT = 1 << 16
-# Tokens scored at a time; their odds stay in the processor's cache.
-SCORED = 512
+# Multiplications in one matrix product.  Larger ones would start threads that wait for each other,
+# as Spark's tasks already keep all cores busy.
+PRODUCT = 1 << 18
 
 # Hash that stands for the end of a text.
 END = 1
@@ -120,6 +121,16 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     np.add.at(table.reshape(-1), cells.ravel(), values.astype(table.dtype, copy=False).ravel())
 
 
+def _matrix_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    rows = max(1, PRODUCT // right.size)
+    return np.concatenate([left[at : at + rows] @ right for at in range(0, len(left), rows)])
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner product of each row with the other table's same row."""
+    return np.einsum("ij,ij->i", left, right)
+
+
 class Bilinear:
     """One table of vectors: items as context, items and classes as predictions, position weights."""
 
@@ -135,12 +146,13 @@ class Bilinear:
         random = np.random.default_rng(11)
         self.table = np.concatenate(
             [
-                random.normal(0, 0.3, (items, WIDTH)),
+                # The last input stands for the places before a text.
+                random.normal(0, 0.3, (items + 1, WIDTH)),
                 random.normal(0, 0.1, (items + classes, WIDTH)),
                 np.full((CONTEXT + 1, WIDTH), 0.5),
             ]
         ).astype(np.float32)
-        self.edges = np.array([items, 2 * items, 2 * items + classes])
+        self.edges = np.cumsum([items + 1, items, classes])
         _, outputs, tops, _ = self.split(self.table)
         outputs[:, -1] = np.log(mass / mass.sum(axis=1, keepdims=True)).ravel()
         tops[:, -1] = np.log(self.share)
@@ -150,23 +162,22 @@ class Bilinear:
         return np.split(table, self.edges)
 
     def context(self, items: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items of the tokens before each one (-1: before the text), and the mean vector further back."""
+        """Inputs for the tokens before each one, nearest first, and the mean vector further back."""
+        inputs = self.split(self.table)[0]
         place = np.arange(len(items)) - np.repeat(starts[:-1], np.diff(starts))
-        before = np.stack([np.where(place > j, np.roll(items, j + 1), -1) for j in range(CONTEXT)], axis=1)
-        total = np.zeros(len(items) + 1)
+        before = np.stack([np.where(place > j, np.roll(items, j + 1), len(inputs) - 1) for j in range(CONTEXT)])
+        total = np.zeros((len(items) + 1, WIDTH))
+        np.cumsum(inputs.take(items, axis=0), axis=0, out=total[1:])
         reach = np.minimum(place, REACH)
-        back = np.arange(len(items)) - reach
-        further = np.empty((len(items), WIDTH), np.float32)
-        for i, numbers in enumerate(self.split(self.table)[0].T.astype(float)):
-            np.cumsum(numbers[items], out=total[1:])
-            further[:, i] = (total[:-1] - total[back]) / np.maximum(1, reach)
-        return before, further
+        further = total[:-1] - total.take(np.arange(len(items)) - reach, axis=0)
+        further /= np.maximum(1, reach)[:, None]
+        return before, further.astype(np.float32)
 
     def predict(self, before: np.ndarray, further: np.ndarray) -> np.ndarray:
         inputs, _, _, weights = self.split(self.table)
         guess = further * weights[CONTEXT]
-        for j in range(CONTEXT):
-            guess += np.where(before[:, j, None] >= 0, inputs[before[:, j]], 0) * weights[j]
+        for items, weight in zip(before, weights):
+            guess += inputs.take(items, axis=0) * weight
         guess[:, -1] = 1
         return guess
 
@@ -179,45 +190,49 @@ class Bilinear:
         inputs, outputs, tops, weights = self.split(self.table)
         expected = np.log(CLASS_NOISE * self.share).astype(np.float32)
         even = np.float32(np.log(ITEM_NOISE / self.size))
+        gradient = np.zeros_like(self.table)
+        to_inputs, to_outputs, to_tops, to_weights = self.split(gradient)
         for at in range(0, len(items), BATCH):
             # Tokens in the order of their classes, whose members are compared with each other.
             mine = at + np.argsort(items[at : at + BATCH] // self.size, kind="stable")
-            seen, near, far = items[mine], before[mine], further[mine]
+            seen, near, far = items[mine], before[:, mine], further.take(mine, axis=0)
             group = seen // self.size
             guess = self.predict(near, far)
-            gradient = np.zeros_like(self.table)
-            to_inputs, to_outputs, to_tops, to_weights = self.split(gradient)
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            times = np.diff(np.append(first, len(group)))
 
             # The class against classes drawn by their share.
             noise = random.choice(len(self.share), CLASS_NOISE, p=self.share)
-            right = 1 / (1 + np.exp((guess * tops[group]).sum(axis=1) - expected[group]))
-            wrong = -1 / (1 + np.exp(expected[noise] - guess @ tops[noise].T))
-            toward = right[:, None] * tops[group] + wrong @ tops[noise]
-            _add_rows(to_tops, group, right[:, None] * guess)
-            _add_rows(to_tops, noise, wrong.T @ guess)
+            vectors = tops.take(group, axis=0)
+            right = 1 / (1 + np.exp(_products(guess, vectors) - expected[group]))[:, None]
+            wrong = -1 / (1 + np.exp(expected[noise] - _matrix_product(guess, tops[noise].T)))
+            toward = right * vectors + _matrix_product(wrong, tops[noise])
+            to_tops[group[first]] = np.add.reduceat(right * guess, first)
+            _add_rows(to_tops, noise, _matrix_product(wrong.T, guess))
 
             # The item against evenly drawn members of its class.
-            right = 1 / (1 + np.exp((guess * outputs[seen]).sum(axis=1) - even))
-            toward += right[:, None] * outputs[seen]
-            _add_rows(to_outputs, seen, right[:, None] * guess)
-            first = np.flatnonzero(np.diff(group, prepend=-1))
-            times = np.diff(np.append(first, len(group)))
+            vectors = outputs.take(seen, axis=0)
+            right = 1 / (1 + np.exp(_products(guess, vectors) - even))[:, None]
+            toward += right * vectors
+            _add_rows(to_outputs, seen, right * guess)
             for member in random.integers(0, self.size, ITEM_NOISE):
                 others = group[first] * self.size + member
                 vectors = np.repeat(outputs[others], times, axis=0)
-                wrong = -1 / (1 + np.exp(even - (guess * vectors).sum(axis=1)))[:, None]
+                wrong = -1 / (1 + np.exp(even - _products(guess, vectors)))[:, None]
                 toward += wrong * vectors
                 to_outputs[others] += np.add.reduceat(wrong * guess, first)
 
             toward[:, -1] = 0
-            for j in range(CONTEXT):
-                known = near[:, j] >= 0
-                _add_rows(to_inputs, near[known, j], toward[known] * weights[j])
-                to_weights[j] = (toward[known] * inputs[near[known, j]]).sum(axis=0)
-            to_weights[CONTEXT] = (toward * far).sum(axis=0)
-            gradient /= len(seen)
-            squares += gradient**2
-            self.table += RATE * gradient / np.sqrt(squares)
+            for j, nearby in enumerate(near):
+                _add_rows(to_inputs, nearby, toward * weights[j])
+                to_weights[j] = np.einsum("ij,ij->j", toward, inputs.take(nearby, axis=0))
+            to_weights[CONTEXT] = np.einsum("ij,ij->j", toward, far)
+            moved = np.flatnonzero(gradient.any(axis=1))
+            step = gradient.take(moved, axis=0) / len(seen)
+            size = squares.take(moved, axis=0) + step**2
+            squares[moved] = size
+            self.table[moved] += RATE * step / np.sqrt(size)
+            gradient[moved] = 0
 
     def log_probabilities(self, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Natural logarithm of each item's probability, normalised over all classes and members."""
@@ -228,19 +243,20 @@ class Bilinear:
         first = np.flatnonzero(np.diff(group[order], prepend=-1))
         for mine in np.split(order, first[1:]):
             start = group[mine[0]] * self.size
-            found[mine] += _log_shares(guess[mine], outputs[start : start + self.size], items[mine] - start)
+            found[mine] += _log_shares(guess.take(mine, axis=0), outputs[start : start + self.size], items[mine] - start)
         return found
 
 
 def _log_shares(guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Logarithm of the chosen output's share among all ``outputs`` for each prediction."""
     found = np.empty(len(chosen))
-    for at in range(0, len(chosen), SCORED):
-        mine = chosen[at : at + SCORED]
-        odds = guess[at : at + SCORED] @ outputs.T
+    rows = max(1, PRODUCT // outputs.size)
+    for at in range(0, len(chosen), rows):
+        mine = chosen[at : at + rows]
+        odds = guess[at : at + rows] @ outputs.T
         odds -= odds.max(axis=1, keepdims=True)
         picked = odds[np.arange(len(mine)), mine]
-        found[at : at + SCORED] = picked - np.log(np.exp(odds, out=odds).sum(axis=1))
+        found[at : at + rows] = picked - np.log(np.exp(odds, out=odds).sum(axis=1))
     return found
 
 
