@@ -2,7 +2,8 @@
 
 Every run of ten normalised words of a benchmark item is a window; the windows go to all
 tasks as a hash set, and each task slides over its texts and looks its own runs up.  A hash
-that matches is verified word by word.  No document is ever shuffled.
+that matches is verified word by word.  A large benchmark is dealt over several sets, which
+are used one after another.  No document is ever shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot.llm.words import ALPHANUMERIC, LOWER, Words, text_blocks
+from earshot.sources.storage import materialize
 from earshot.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -28,10 +30,13 @@ _FILTER_BITS = 22
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[dict[int, dict[bytes, set[str]]]]:
-    """Windows by their length in words, with the items that hold them, block by block."""
+    """Windows by their length in words, with the items that hold them, block by block.
+
+    An empty benchmark is one block without windows.
+    """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES)
+    blocks = max(1, -(-size // BLOCK_BYTES))
     for block in range(blocks):
         windows: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
         for item, text in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
@@ -92,6 +97,29 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, add, lambda sofar: sofar["n"])
 
 
+def _marked(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Callable]:
+    """``docs`` marked with all blocks of the benchmark but the last, and the scan for that one."""
+    marked = docs.withColumns(
+        {
+            "contamination_of": F.lit(0).cast("long"),
+            "contamination_spans": F.array().cast(_SPANS),
+            "contamination_items": F.array().cast("array<string>"),
+        }
+    )
+    known = None
+    for windows in _benchmark_blocks(benchmark):
+        if known:
+            # Once the marks are written, no task needs this block again: executors hold one at a time.
+            marked = materialize(marked.mapInArrow(_scanner(known), _schema(marked)))
+            known.destroy()
+        known = docs.sparkSession.sparkContext.broadcast(windows)
+    return marked, _scanner(known)
+
+
+def _schema(df: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with the passages that each text shares with the benchmark.
 
@@ -102,37 +130,36 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text has no words and no hits; an empty benchmark hits nothing; an item without an id hits
     words but is not listed.
     """
-    spark = docs.sparkSession
-    marked = docs.withColumns(
-        {
-            "contamination_of": F.lit(0).cast("long"),
-            "contamination_spans": F.array().cast(_SPANS),
-            "contamination_items": F.array().cast("array<string>"),
-        }
-    )
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in marked.schema])
-    # An empty benchmark still takes one scan, which counts the words.
-    for windows in list(_benchmark_blocks(benchmark)) or [{}]:
-        marked = marked.mapInArrow(_scanner(spark.sparkContext.broadcast(windows)), schema)
-    return marked.withColumn("contamination_words", _covered(F.col("contamination_spans")))
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes the marked word ranges, with the characters between their words, out of the texts."""
-    for block in text_blocks(batches):
-        words = Words(block.column("text"), ALPHANUMERIC, LOWER)
-        texts = block.column("text").to_pylist()
-        for row, spans in enumerate(block.column("contamination_spans").to_pylist()):
-            if spans:
-                raw, base = texts[row].encode(), int(words.bounds[row])
-                offset, kept, at = int(words.text_bounds[row]), [], 0
-                for span in sorted(spans, key=lambda s: s["first"]):
-                    begin = int(words.start[base + span["first"]]) - offset
-                    kept.append(raw[at : max(at, begin)])
-                    at = max(at, int(words.end[base + span["last"] - 1]) - offset)
-                texts[row] = (b"".join(kept) + raw[at:]).decode()
-        place = block.schema.get_field_index("text")
-        yield block.set_column(place, block.schema.field("text"), pa.array(texts, block.schema.field("text").type))
+    marked, scan = _marked(docs, benchmark)
+    return marked.mapInArrow(scan, _schema(marked)).withColumn("contamination_words", _covered(F.col("contamination_spans")))
+
+
+def _cutter(most_hit: float) -> Callable:
+    """Takes the marked word ranges, with the characters between their words, out of the texts.
+
+    Drops the rows of which more than ``most_hit`` of the words are marked.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batches:
+            words = Words(block.column("text"), ALPHANUMERIC, LOWER)
+            texts, stays = block.column("text").to_pylist(), np.ones(block.num_rows, bool)
+            for row, spans in enumerate(block.column("contamination_spans").to_pylist()):
+                if spans:
+                    raw, base = texts[row].encode(), int(words.bounds[row])
+                    offset, kept, at, done, hit = int(words.text_bounds[row]), [], 0, 0, 0
+                    for span in sorted(spans, key=lambda s: s["first"]):
+                        begin = int(words.start[base + span["first"]]) - offset
+                        kept.append(raw[at : max(at, begin)])
+                        at = max(at, int(words.end[base + span["last"] - 1]) - offset)
+                        hit += max(0, span["last"] - max(span["first"], done))
+                        done = max(done, span["last"])
+                    texts[row] = (b"".join(kept) + raw[at:]).decode()
+                    stays[row] = hit <= most_hit * int(words.counts[row])
+            texts = pa.array(texts, block.schema.field("text").type)
+            yield pa.RecordBatch.from_arrays([texts, block.column("others")], names=["text", "others"]).filter(pa.array(stays))
+
+    return cut
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, most_hit: float = 0.5) -> DataFrame:
@@ -140,11 +167,15 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, most_hit: float
 
     Shared passages are cut out of the texts; a document goes as a whole when more than
     ``most_hit`` of its words lie in them.  All other documents, null and empty ones
-    included, stay as they are, with the columns of ``docs``.
+    included, stay as they are, with the columns of ``docs``, whatever their names.
     """
-    found = find_contamination(docs, benchmark).where(F.col("contamination_words") <= most_hit * F.col("contamination_of"))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema])
-    return found.mapInArrow(_cut, schema).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in others)).alias("others"))
+    marked, scan = _marked(rows, benchmark)
+    cut = _cutter(most_hit)
+    # One worker scans and cuts, so texts go to Python once.
+    left = marked.mapInArrow(lambda batches: cut(scan(batches)), _schema(rows))
+    return left.select(*(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

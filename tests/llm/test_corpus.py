@@ -145,6 +145,39 @@ def test_benchmark_passages_are_cut_out(spark, docs, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
     blocks = decontamination.find_contamination(docs, benchmark)
     assert {r.doc_id: r.contamination_words for r in blocks.collect()} == {i: r.contamination_words for i, r in found.items()}
+    named = docs.select("doc_id", "text", F.lit("own").alias("contamination_words"), F.lit(None).cast("int").alias("others"))
+    left = decontamination.remove_contamination(named, benchmark)
+    assert left.columns == named.columns
+    assert {r.doc_id: (r.text, r.contamination_words, r.others) for r in left.collect()} == {i: (t, "own", None) for i, t in cut.items()}
+
+
+def test_benchmark_hits_match_brute_force(spark):
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    shared = prose(70, 25).split()
+    items = {"a": " ".join(shared[:14]), "b": " ".join(shared[8:]), "c": "Naïve, façade", "d": None, "e": "...", "f": "ha " * 12}
+    texts = odd_texts() | {
+        20: f"{prose(71, 30)} {'; '.join(shared).upper()} {prose(72, 9)}",
+        21: " ".join(shared[5:16]) + "\n" + " ".join(shared[5:16]),
+        22: " ".join(shared[:9]),
+    }
+    expected = {}
+    for i, text in texts.items():
+        mine, hit, found = words(text), set(), set()
+        for item, said in items.items():
+            said = words(said)
+            size = min(len(said), 10)
+            windows = {tuple(said[k : k + size]) for k in range(len(said) - size + 1)} if size else set()
+            for k in range(len(mine) - size + 1):
+                if tuple(mine[k : k + size]) in windows:
+                    hit |= set(range(k, k + size))
+                    found.add(item)
+        expected[i] = (len(mine), len(hit), sorted(found))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    rows = decontamination.find_contamination(docs, benchmark).collect()
+    assert {r.doc_id: (r.contamination_of, r.contamination_words, sorted(r.contamination_items)) for r in rows} == expected
 
 
 def test_pieces_decode_to_the_text(docs):
