@@ -26,8 +26,8 @@ from earshot.llm.words import text_blocks
 from earshot.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 200_000
+# Words whose ids a task remembers; a rarer word is segmented again each time.
+REMEMBERED_WORDS = 50_000
 # Ways to cut a text into stretches, finest first: at words and punctuation, at spaces, not at
 # all.  The first one that cuts through no piece of the vocabulary leaves the ids unchanged.
 STRETCHES = [re.compile(p, re.DOTALL) for p in (r" *[A-Za-zÀ-ɏ]+| *[^ A-Za-zÀ-ɏ]+| +", r" *[^ ]+| +", r".+")]
