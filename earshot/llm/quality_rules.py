@@ -1,10 +1,11 @@
 """Rules that reject texts whose make-up is unlike that of their language.
 
 Every text has two histograms: classes of characters, and occurrences of the most common
-words of several languages beside all other words.  Summed over all documents of a language they are its reference.
-A text is rejected when its Jensen-Shannon distance to the reference is too large, provided
-that it is long enough for the histogram to mean something.  Everything is a DataFrame
-expression; texts are read once and never shuffled.
+words of several languages beside all other words.  Summed over the other texts of a
+language that are long enough and not repetitive, they are its reference.  A text is rejected
+when its Jensen-Shannon distance to the reference is too large, provided that both are long
+enough for the histogram to mean something.  Everything is a DataFrame expression; texts are
+read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ COMMON_WORDS = "the of and to in le la les et des der die und das von el y los s
 MOST_CHARACTER_DISTANCE, LEAST_CHARACTERS = 0.25, 200
 MOST_WORD_DISTANCE, LEAST_JUDGED_WORDS = 0.17, 75
 
+# A language with less other text than this, in characters or words, has no reference.
+LEAST_REFERENCE_CHARACTERS, LEAST_REFERENCE_WORDS = 5_000, 1_000
+
 # Texts with fewer words, or with a larger share of words in repeated three-word runs, fail.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 
@@ -69,7 +73,8 @@ def text_profiles(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``lang``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words in
     three-word runs that occur twice or more), and the histograms ``characters`` and ``common``
-    (the common words in order, then all other words).  A null text counts as empty, a null language as a language of its own.
+    (the common words in order, then all other words).  A null text counts as empty; texts whose
+    language is null or empty count as one language.
     """
     text, words, runs = F.col("text"), F.col("words"), F.col("runs")
     lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
@@ -134,12 +139,16 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """The counts of ``text_profiles`` with the verdict on each text.
 
     Adds ``base_failed`` (too few words or too much repetition), ``character_distance`` and
-    ``word_distance`` (null where the text is too short to tell) and ``kept``.
+    ``word_distance`` and ``kept``.  A distance is null, and rejects nothing, where the text is
+    too short to tell or the rest of its language too small to be a reference.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    profiles = text_profiles(docs).checkpoint()
+    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    profiles = text_profiles(docs).withColumn("base_failed", failed).checkpoint()
     sums = {"characters": 4, "common": len(COMMON_WORDS) + 1}
-    totals = profiles.groupBy("lang").agg(*(F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in sums.items() for i in range(n)))
+    totals = profiles.groupBy("lang").agg(
+        *(F.sum(F.when(~F.col("base_failed"), F.col(c)[i]).otherwise(0)).alias(f"{c}_{i}") for c, n in sums.items() for i in range(n))
+    )
     # One language may hold most documents, so each reference stands for many join keys.
     reference = totals.select(
         "lang",
@@ -148,20 +157,24 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     )
     judged = profiles.withColumn("slot", F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(1000)).cast("int")).join(reference, ["lang", "slot"])
 
-    def distance(name: str, least: int) -> Column:
-        size = F.aggregate(F.col(name), F.lit(0), lambda a, b: a + b)
-        return F.when(size >= least, _distance(F.col(name), F.col(f"usual_{name}")))
+    def size(histogram: Column) -> Column:
+        return F.aggregate(histogram, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def distance(name: str, least: int, least_reference: int) -> Column:
+        # No text is part of what it is compared with.
+        others = F.zip_with(f"usual_{name}", name, lambda all_, own: all_ - F.when(F.col("base_failed"), 0).otherwise(own))
+        enough = (size(F.col(name)) >= least) & (size(others) >= least_reference)
+        return F.when(enough, _distance(F.col(name), others))
 
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = judged.withColumns(
         {
-            "base_failed": failed,
-            "character_distance": distance("characters", LEAST_CHARACTERS),
-            "word_distance": distance("common", LEAST_JUDGED_WORDS),
+            "character_distance": distance("characters", LEAST_CHARACTERS, LEAST_REFERENCE_CHARACTERS),
+            "word_distance": distance("common", LEAST_JUDGED_WORDS, LEAST_REFERENCE_WORDS),
         }
     )
     unlike = (F.col("character_distance") > MOST_CHARACTER_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
-    return judged.withColumn("kept", ~failed & ~F.coalesce(unlike, F.lit(False))).drop("slot", "usual_characters", "usual_common")
+    kept = ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False))
+    return judged.withColumn("kept", kept).drop("slot", "usual_characters", "usual_common")
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:

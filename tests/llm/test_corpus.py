@@ -260,6 +260,34 @@ def test_texts_without_common_words_are_unlike_their_language(spark):
     assert {r.doc_id for r in found if not r.kept} == {20}
 
 
+def test_references_leave_out_the_judged_text_and_failed_ones(spark):
+    common = quality_rules.COMMON_WORDS[:6]
+    usual = [" ".join(w for pair in zip(prose(i, 120).split(), common * 20) for w in pair) for i in range(20)]
+    odd = prose(50, 2_000)
+    rows = [(i, text, "en") for i, text in enumerate(usual)]
+    # Long texts that repeat themselves fail and must not shape the reference of their language.
+    rows += [(i, "spam and eggs " * 20_000, "en") for i in (30, 31)]
+    # The odd text outweighs all others of "en", and has nothing to be compared with in "xx" and null.
+    rows += [(40, odd, "en"), (41, odd, "xx"), (42, odd, None), (43, None, "en"), (44, "", None)]
+    found = {r.doc_id: r for r in quality_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert len(found) == len(rows)
+    assert not found[40].kept and found[40].word_distance > quality_rules.MOST_WORD_DISTANCE
+    assert [(found[i].kept, found[i].word_distance, found[i].character_distance) for i in (41, 42)] == [(True, None, None)] * 2
+    assert all(found[i].base_failed and not found[i].kept for i in (30, 31, 43, 44))
+
+    texts = {i: text for i, text, lang in rows if lang == "en" and i < 20 or i == 40}
+
+    def shares(mine):
+        words = [w for i in mine for w in texts[i].split()]
+        counts = [words.count(w) for w in quality_rules.COMMON_WORDS]
+        return np.array([*counts, len(words) - sum(counts)]) / len(words)
+
+    p, q = shares([40]), shares(range(20))
+    middle = (p + q) / 2
+    expected = sum((x[x > 0] * np.log2(x[x > 0] / middle[x > 0])).sum() for x in (p, q)) / 2
+    assert found[40].word_distance == pytest.approx(expected**0.5)
+
+
 def test_rules_count_repeats(docs):
     found = {r.doc_id: r for r in quality_rules.judge_texts(docs).collect()}
     assert (found[10].n_words, found[10].n_repeat_words, found[10].base_failed) == (3000, 3000, True)
