@@ -162,10 +162,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, of = _shingles(Words(block.column("text")))
         edges = np.searchsorted(of, np.arange(block.num_rows + 1)).tolist()
         sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(edges, edges[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [*(block.column(c) for c in ("digest", "family", "block", "left", "right")), pa.array(sets, pa.binary())],
-            names=["digest", "family", "block", "left", "right", "shingles"],
-        )
+        yield pa.RecordBatch.from_arrays([block.column("digest"), pa.array(sets, pa.binary())], names=["digest", "shingles"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,11 +217,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     families = families.select(F.col("node").alias("digest"), F.col("root").alias("family"))
     families = families.union(families.select(F.col("family").alias("digest"), "family").distinct())
-    members = in_blocks(families, "family", BLOCK)
-    chosen = sketches.where("doc_id is not null").join(members.select("digest").distinct(), "digest").groupBy("digest")
+    chosen = sketches.where("doc_id is not null").join(families.select("digest"), "digest").groupBy("digest")
     chosen = chosen.agg(F.min(F.struct("doc_id", "version")).alias("one")).select("digest", "one.*")
-    chosen = texts.join(chosen, ["doc_id", "version"]).dropDuplicates(["digest"]).join(members, "digest")
-    sets = chosen.mapInArrow(_shingle_sets, "digest long, family long, block int, left int, right int, shingles binary")
+    chosen = texts.join(chosen, ["doc_id", "version"]).dropDuplicates(["digest"]).select("digest", "text")
+    # Each text is read once, however many blocks its family is cut into.
+    sets = materialize(chosen.mapInArrow(_shingle_sets, "digest long, shingles binary"))
+    sets = sets.join(in_blocks(families, "family", BLOCK), "digest")
     sets = sets.repartition("family", "left", "right").sortWithinPartitions("family", "left", "right", F.col("block") != F.col("left"))
     links = materialize(sets.mapInArrow(_verify, "a long, b long, links long"))
 

@@ -109,7 +109,7 @@ def test_one_document_with_many_similar_lines_is_not_broadcast(spark, monkeypatc
 
 
 @pytest.mark.parametrize("block", [500, 2])
-def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, block):
+def test_near_duplicates_of_odd_texts(spark, docs, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert set(found) == set(odd_texts()) - {6, 7, 8}
@@ -122,6 +122,33 @@ def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == set(odd_texts()) - {2, 3, 11}
 
 
+@pytest.mark.parametrize("block", [500, 3])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    draw, texts = random.Random(8), {}
+    for family in range(6):
+        words = prose(100 + family, 150).split()
+        for _ in range(8):
+            # Each text differs from the one before, so that first and last may be too far apart.
+            for _ in range(draw.choice([0, 1, 2, 6])):
+                words[draw.randrange(150)] = draw.choice(WORDS)
+            texts[len(texts)] = " ".join(words)
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    group, links = {i: i for i in texts}, {i: set() for i in texts}
+    for i in texts:
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                if texts[i] != texts[j]:
+                    links[i].add(texts[j])
+                    links[j].add(texts[i])
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicates(rows).collect()}
+    assert found == {i: (group[i], len(links[i])) for i in texts}
+    assert len(set(group.values())) > 6 and max(map(len, links.values())) > 2
+
+
 def test_unlikely_pairs_are_dropped_early():
     assert near_duplicates.fewest_matches(32) < near_duplicates.fewest_matches(192) * 32 / 192
     assert near_duplicates.fewest_matches(192) < 0.8 * 192
