@@ -1,20 +1,19 @@
-"""Removal of passages that repeat across documents, found with partitioned suffix trees.
+"""Removal of passages that repeat across documents, found by sorting groups of suffixes.
 
 A suffix is the text from one word on; two documents share a passage of ``min_words`` words
-where two of their suffixes lie below one suffix-tree node of at least that depth.  One tree
-over a corpus fits nowhere, so the suffixes are split by prefixes of varying length: a
-suffix's prefix ends with the phrase of lowest hash among those in its first ``min_words``
-words.  Equal beginnings have equal prefixes and meet in one group; neighbouring suffixes
-mostly end their prefixes in the same phrase and travel together as one slice of text.
+where two of their suffixes begin with the same ``min_words`` words.  These are the suffixes
+below one suffix-tree node of that depth; the tree itself is not built.  The suffixes are
+split into groups by the phrase of lowest hash among those in their first ``min_words`` words.
+Equal beginnings have equal phrases and meet in one group; neighbouring suffixes mostly have
+the same phrase and travel together as one slice of text.
 
 1. Texts that are word-for-word copies are settled by their first document.
 2. Phrases are counted over all documents; only suffixes whose phrase occurs in two documents
-   or more can lie below a deep node.
-3. Each group of suffixes is sorted, which lists the leaves of its subtree in order, and the
-   depth shared by neighbours gives the deep nodes.  A node's first document keeps the
-   passage, the others lose it.
+   or more can share a passage.
+3. Each group of suffixes is sorted, which puts equal beginnings side by side.  The first
+   document with a beginning keeps the passage, the others lose it.
 4. A phrase with very many suffixes is dealt over several groups.  What no group settles is
-   settled by comparing the whole beginnings that are left, one per group and node.
+   settled by comparing the whole beginnings that are left, one per group and beginning.
 """
 
 from __future__ import annotations
@@ -117,7 +116,7 @@ def _slicer(size: int, phrase: int) -> Callable:
 
 
 def _subtrees(size: int) -> Callable:
-    """Finds the deep nodes below each group of suffixes and who loses the passage.
+    """Finds equal beginnings in each group of suffixes and who loses the passage.
 
     Rows without ``label`` are word ranges to remove.  Rows with one are beginnings whose
     phrase was dealt over several groups and which no earlier document in their group has.
