@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from earshot.operators import recommendation
+from earshot.operators import neighbours, recommendation
 from earshot.plans import common, listens, recommend
 
 
@@ -33,6 +33,29 @@ def test_known_items_are_masked(spark, monkeypatch):
     assert recommendation.best_unseen(left.limit(0), right, 10).count() == 0
 
 
+@pytest.mark.parametrize("masked", [False, True])
+def test_few_cells_are_searched(spark, monkeypatch, masked):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 50)
+    monkeypatch.setattr(recommendation, "FIRST_ITEMS", 60)
+    met, search = [], recommendation._best_in_cells
+    monkeypatch.setattr(recommendation, "_best_in_cells", lambda users, *rest: met.append(users) or search(users, *rest))
+    draw = np.random.default_rng(2)
+    # Songs of 20 tastes, some of them much more popular than others.
+    tastes = draw.normal(size=(20, 3)) * draw.uniform(0.1, 3, size=(20, 1))
+    items = {i: tastes[i % 20] + draw.normal(size=3) / 20 for i in range(1_000)}
+    users = {i: draw.normal(size=3) for i in range(60)}
+    users[0] = np.zeros(3)
+    seen = {i: set(range(i % 7, 1_000, 7)) if masked else set() for i in users}
+    seen[1] = set(range(995)) if masked else set()
+    rows = [(i, x.tolist(), sorted(seen[i])) for i, x in users.items()]
+    left = spark.createDataFrame(rows, "user int, features array<double>, seen array<int>")
+    right = spark.createDataFrame([(i, y.tolist()) for i, y in items.items()], "item int, features array<double>")
+    found = recommendation.best_unseen(left if masked else left.drop("seen"), right, 10)
+    check_lists(found.collect(), users, items, seen)
+    visits = sum(table.selectExpr("sum(size(cells))").first()[0] for table in met)
+    assert visits < 60 * 20 / 2
+
+
 def test_dropped_listeners_get_new_songs(spark, sf0001):
     f = recommend.factorise(spark, sf0001)
     codes = {r.song_code: r.song_id for r in f.songs.collect()}
