@@ -50,3 +50,8 @@ def test_job_matches_sql(spark, sf001, name):
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_matches_sql(df, odd, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_repeated_keys_are_shuffled_once(spark, sf0001):
+    plan = jobs.repeated_listen_keys(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
