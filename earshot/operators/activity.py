@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ratio
+from earshot.operators.joins import flag_keys
 
 
 def user_stats(listens: DataFrame) -> DataFrame:
@@ -64,23 +65,38 @@ def top_n(df: DataFrame, order, n: int = 10, rank_col: str = "rank") -> DataFram
     return numbered.select(rank_col, *df.columns)
 
 
-def distinct_counts(df: DataFrame, stage: str) -> DataFrame:
-    """Distinct listeners, songs and pairs, rows and plays of one stage, as one row.
+def distinct_counts(listens: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Distinct listeners, songs and pairs, rows and plays, with (``raw``) and without (``clean``) blocked songs.
 
-    Listens are first reduced to (listener, song) pairs; the distinct counts
-    then run over pairs, so repeated rows of a heavy listener are merged early.
+    Both stages are counted at once, as a pair is blocked or not by its song.  Listeners and songs
+    are reduced to one row each before the shuffle, so only the pairs travel in full.
     """
-    pairs = df.groupBy("user_id", "song_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("plays").alias("_plays")
-    )
-    return pairs.agg(
-        F.lit(stage).alias("stage"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("song_id").alias("songs"),
-        F.count_if(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()).alias("pairs"),
-        F.sum("_rows").cast("bigint").alias("row_count"),
-        F.sum("_plays").cast("bigint").alias("play_count"),
+    flagged = flag_keys(listens, blocked, "song_id", "_blocked")
+    kept = ~F.col("_blocked")
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("raw_row_count"),
+        F.count_if(kept).alias("clean_row_count"),
+        F.sum("plays").alias("raw_play_count"),
+        F.sum(F.when(kept, F.col("plays"))).alias("clean_play_count"),
     )
+    # Ids of lower-case hexadecimal digits take half the room as bytes; the flag keeps them apart from others.
+    digits = F.col("user_id").rlike(r"\A([0-9a-f]{2})+\z")
+    user = F.when(digits, F.unhex("user_id")).otherwise(F.col("user_id").cast("binary"))
+    packed = flagged.dropna(subset=["user_id", "song_id"]).select(digits.alias("_digits"), user.alias("_user"), "song_id", "_blocked")
+    for name, rows, keys in (
+        ("users", flagged.dropna(subset=["user_id"]), ["user_id"]),
+        ("songs", flagged.dropna(subset=["song_id"]), ["song_id"]),
+        ("pairs", packed, ["_digits", "_user", "song_id"]),
+    ):
+        known = rows.groupBy(*keys).agg(F.bool_or(kept).alias("kept"))
+        sizes = known.agg(F.count(F.lit(1)).alias(f"raw_{name}"), F.count_if("kept").alias(f"clean_{name}"))
+        counts = counts.crossJoin(sizes)
+    columns = ("users", "songs", "pairs", "row_count", "play_count")
+    stages = [
+        F.struct(F.lit(stage).alias("stage"), *(F.col(f"{stage}_{c}").cast("bigint").alias(c) for c in columns))
+        for stage in ("raw", "clean")
+    ]
+    return counts.select(F.inline(F.array(*stages)))
 
 
 def stage_sizes(df: DataFrame, stage: str) -> DataFrame:

@@ -55,3 +55,8 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
 def test_repeated_keys_are_shuffled_once(spark, sf0001):
     plan = jobs.repeated_listen_keys(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_pairs_are_shuffled_once_for_both_stages(spark, sf0001):
+    plan = jobs.distinct_listen_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_digits") == 1 and plan.count("Exchange hashpartitioning(user_id") == 1
