@@ -56,6 +56,35 @@ def test_few_cells_are_searched(spark, monkeypatch, masked):
     assert visits < 60 * 20 / 2
 
 
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_users_that_the_leaders_do_not_settle_search_all_items(spark, monkeypatch, few):
+    for name, value in (("FIRST_ITEMS", 8), ("FEW_USERS", few), ("SLICE_ITEMS", 20), ("BLOCK_USERS", 30)):
+        monkeypatch.setattr(recommendation, name, value)
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 50)
+    draw = np.random.default_rng(3)
+    users, items = ({i: draw.normal(size=4) for i in range(n)} for n in (80, 300))
+    seen = {i: set(draw.choice(300, 295 if i == 3 else i, replace=False).tolist()) for i in users}
+    left = spark.createDataFrame([(i, x.tolist(), sorted(seen[i])) for i, x in users.items()], "user int, features array<double>, seen array<int>")
+    right = spark.createDataFrame([(i, y.tolist()) for i, y in items.items()], "item int, features array<double>")
+    check_lists(recommendation.best_unseen(left, right, 10).collect(), users, items, seen)
+
+
+def test_popular_items_settle_most_lists(spark, monkeypatch):
+    """Listeners whose factors lie mostly in one direction need few items, though many items are long."""
+    searched = []
+    monkeypatch.setattr(recommendation, "FIRST_ITEMS", 40)
+    monkeypatch.setattr(recommendation, "_best_of_others", lambda users, *rest: searched.append(users) or rest[1].limit(0))
+    draw = np.random.default_rng(4)
+    users = {i: np.array([1 + draw.random(), *draw.normal(size=2) / 100]) for i in range(50)}
+    items = {i: np.array([2.0 if i < 20 else 0.1, *draw.normal(size=2)]) for i in range(1_000)}
+    left, right = (
+        spark.createDataFrame([(i, x.tolist()) for i, x in table.items()], f"{name} int, features array<double>")
+        for name, table in (("user", users), ("item", items))
+    )
+    check_lists(recommendation.best_unseen(left, right, 10).collect(), users, items, {i: set() for i in users})
+    assert not searched
+
+
 def test_dropped_listeners_get_new_songs(spark, sf0001):
     f = recommend.factorise(spark, sf0001)
     codes = {r.song_code: r.song_id for r in f.songs.collect()}
