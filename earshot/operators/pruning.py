@@ -74,20 +74,21 @@ def support_core(listens: DataFrame, user_above: int = 34, song_above: int = 5)
     every song more than ``song_above``, both counted within that part.
 
     Light listeners and rare songs are peeled off until none are left, as each removal may push
-    others below their limit.  The peeling works on row counts per listener and song, which are
-    written after every round, so a round reads only what the one before has kept.  Rows without
-    an id are left out.
+    others below their limit.  One pass of support pruning removes most of them.  What it keeps is
+    written once; after that only the few ids that go are collected, and rows are never shuffled to
+    remove them.  Rows without an id are left out.
     """
-    pairs = listens.where("user_id IS NOT NULL AND song_id IS NOT NULL").groupBy("user_id", "song_id")
-    pairs = materialize(pairs.agg(F.count(F.lit(1)).alias("rows")))
-    left, before = pairs.count(), -1
-    while left != before:
+    first = materialize(limit_by_support(listens, user_above, song_above))
+    left, gone, settled = first, {}, False
+    while not settled:
+        settled = True
         for key, above in (("user_id", user_above), ("song_id", song_above)):
-            enough = pairs.groupBy(key).agg(F.sum("rows").alias("n")).where(F.col("n") > above).select(key)
-            pairs = pairs.join(enough, key, "left_semi")
-        pairs = materialize(pairs)
-        left, before = pairs.count(), left
-    # All rows between the listeners and songs that are left belong to the result.
-    for key in ("user_id", "song_id"):
-        listens = filter_by_keys(listens, pairs, key, keep=True)
-    return listens.select("user_id", "song_id", *(c for c in listens.columns if c not in ("user_id", "song_id")))
+            few = materialize(left.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= above).select(key))
+            if few.isEmpty():
+                continue
+            settled = False
+            gone[key] = materialize(gone[key].unionByName(few)) if key in gone else few
+            left = first
+            for name, ids in gone.items():
+                left = filter_by_keys(left, ids, name, keep=False)
+    return left.select("user_id", "song_id", *(c for c in listens.columns if c not in ("user_id", "song_id")))

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from earshot.operators import activity
+from earshot.operators import activity, pruning
 from earshot.operators.pruning import support_core
 from earshot.plans import listens
 
@@ -48,3 +48,15 @@ def test_merged_sketches_are_as_good_as_one(spark):
     rows = {(r.measure, r.p): r.value for r in found.collect()}
     assert all(abs(rows["x", p] - p * 20_000) <= 200 for p in activity.QUARTILES)
     assert all(rows["none", p] is None for p in activity.QUARTILES)
+
+
+def test_only_removed_ids_are_written_after_the_first_pass(spark, monkeypatch):
+    """In a chain, every removal brings down the next song; the rows that stay aren't written again."""
+    written, write = [], pruning.materialize
+    monkeypatch.setattr(pruning, "materialize", lambda df: written.append(write(df)) or written[-1])
+    block = [(f"u{i}", f"s{j}", 1) for i in range(20) for j in range(20)]
+    chain = [(f"c{i}", f"t{i + j}", 1) for i in range(4) for j in range(2)]
+    rows = spark.createDataFrame(block + chain, "user_id string, song_id string, plays int")
+    kept = pruning.support_core(rows, 1, 1)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(block)
+    assert sum(table.count() >= len(block) for table in written) == 1
