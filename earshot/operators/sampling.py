@@ -99,7 +99,8 @@ def user_covering_split(
     left as they are.  Only listeners without training rows are ranked, and the
     ranking is bucketed, so no listener's rows gather on one task.
     """
-    split = random_split(listens, [user, item], train, seed)
+    # Written once, as the listens are read several times from here on.
+    split = materialize(random_split(listens, [user, item], train, seed))
     per_user = split.groupBy(user).agg(
         F.count_if(F.col("split") == TRAIN).alias("_train_rows"), F.count(F.lit(1)).alias("_n")
     )

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from earshot.operators import activity, pruning
+from earshot.operators import activity, pruning, sampling
 from earshot.operators.pruning import support_core
 from earshot.plans import listens
 
@@ -60,3 +60,10 @@ def test_only_removed_ids_are_written_after_the_first_pass(spark, monkeypatch):
     kept = pruning.support_core(rows, 1, 1)
     assert sorted(tuple(r) for r in kept.collect()) == sorted(block)
     assert sum(table.count() >= len(block) for table in written) == 1
+
+
+def test_split_is_drawn_once(spark):
+    rows = spark.createDataFrame([(f"u{i % 9}", f"s{i}", 1) for i in range(90)], "user_id string, song_id string, plays int")
+    split = sampling.user_covering_split(rows)
+    assert split.count() == 90
+    assert "md5" not in split._jdf.queryExecution().optimizedPlan().toString()
