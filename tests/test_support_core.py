@@ -67,3 +67,10 @@ def test_split_is_drawn_once(spark):
     split = sampling.user_covering_split(rows)
     assert split.count() == 90
     assert "md5" not in split._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_artists_are_ranked_by_song_totals(spark, sf0001, monkeypatch):
+    joined, join = [], listens.join_small
+    monkeypatch.setattr(listens, "join_small", lambda df, *rest: joined.append(df) or join(df, *rest))
+    assert listens.top_artists_by_plays(spark, sf0001).count() == 10
+    assert joined[0].count() == joined[0].select("song_id").distinct().count()
