@@ -69,6 +69,23 @@ def test_users_that_the_leaders_do_not_settle_search_all_items(spark, monkeypatc
     check_lists(recommendation.best_unseen(left, right, 10).collect(), users, items, seen)
 
 
+def test_long_histories_do_not_widen_the_search_of_others(spark, monkeypatch):
+    """One user who knows nearly all items needs the rest of them; the others need only the longest."""
+    for name, value in (("FIRST_ITEMS", 8), ("FEW_USERS", 2)):
+        monkeypatch.setattr(recommendation, name, value)
+    met, search = [], recommendation._best_in_cells
+    monkeypatch.setattr(recommendation, "_best_in_cells", lambda *tables: met.append(tables[:2]) or search(*tables))
+    draw = np.random.default_rng(5)
+    users = {i: draw.normal(size=3) for i in range(100)}
+    items = {i: draw.normal(size=3) * 10 / (i + 1) for i in range(2_000)}
+    seen = {i: set(range(1_980)) if i == 7 else {i} for i in users}
+    left = spark.createDataFrame([(i, x.tolist(), sorted(seen[i])) for i, x in users.items()], "user int, features array<double>, seen array<int>")
+    right = spark.createDataFrame([(i, y.tolist()) for i, y in items.items()], "item int, features array<double>")
+    check_lists(recommendation.best_unseen(left, right, 10).collect(), users, items, seen)
+    pairs = sum(asked.selectExpr("explode(cells) AS cell").join(held.select("cell"), "cell").count() for asked, held in met)
+    assert 0 < pairs < 100 * 2_000 / 10
+
+
 def test_popular_items_settle_most_lists(spark, monkeypatch):
     """Listeners whose factors lie mostly in one direction need few items, though many items are long."""
     searched = []
