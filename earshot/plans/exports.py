@@ -12,6 +12,8 @@ from earshot.sources.tables import read_table
 
 # Feature tables with the family whose description gives their columns and types.
 FEATURE_FAMILIES = {"moment_features": "moments-v1", "rhythm_features": "rhythm-hist-v1"}
+# Values of a table that one task should group.
+VALUES_PER_TASK = 2_000_000
 
 
 def match_rows(export: DataFrame, table: DataFrame) -> DataFrame:
@@ -22,7 +24,8 @@ def match_rows(export: DataFrame, table: DataFrame) -> DataFrame:
     ``export_only`` and ``table_only``.
 
     Equal rows of both sides meet in one group that holds their two counts, so a row that repeats
-    a million times takes no more room than any other.
+    a million times takes no more room than any other.  A larger table is grouped by more tasks,
+    not by larger ones.
     """
     columns = [c for c in export.columns if c != "malformed"]
     ours = export.select("malformed", *columns, F.lit(1).alias("_export"), F.lit(0).alias("_table"))
@@ -32,8 +35,11 @@ def match_rows(export: DataFrame, table: DataFrame) -> DataFrame:
         F.lit(0).alias("_export"),
         F.lit(1).alias("_table"),
     )
-    groups = ours.union(theirs).groupBy("malformed", *columns)
-    counts = groups.agg(F.sum("_export").alias("e"), F.sum("_table").alias("t")).select("malformed", "e", "t")
+    both = ours.union(theirs)
+    tasks = table.count() * len(columns) // VALUES_PER_TASK
+    if tasks > int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        both = both.repartition(tasks, "malformed", *columns)
+    counts = both.groupBy("malformed", *columns).agg(F.sum("_export").alias("e"), F.sum("_table").alias("t")).select("malformed", "e", "t")
     well = ~F.col("malformed")
     sums = {
         "lines": F.col("e"),

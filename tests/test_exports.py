@@ -5,6 +5,9 @@ from __future__ import annotations
 import gzip
 import math
 
+from pyspark.sql import functions as F
+
+from earshot.plans import exports
 from earshot.plans.exports import compare_exports, match_rows
 from earshot.sources import sidecars, tables
 
@@ -48,6 +51,17 @@ def test_every_table_row_is_used_once(spark):
     assert tuple(none.first()) == (0, 0, 0, 0, 0)
 
 
+def test_larger_tables_are_compared_by_more_tasks(spark, monkeypatch, capsys):
+    table = spark.range(4_000).selectExpr("id % 3000 AS a", "if(id % 2 = 0, 'x', NULL) AS b")
+    export = table.where("a > 9").withColumn("malformed", F.lit(False))
+    plain = match_rows(export, table).first()
+    monkeypatch.setattr(exports, "VALUES_PER_TASK", 100)
+    found = match_rows(export, table)
+    found.explain()
+    assert "80), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert found.first() == plain and plain.matched == export.count()
+
+
 def test_exported_features_keep_their_values(spark, sf0001, tmp_path):
     table = tables.read_table(spark, sf0001, "moment_features")
     lines = [",".join("?" if v is None else str(v) for v in row).replace("nan", "NaN") for row in table.collect()]
